@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import audit, augment, etl
 from salesmart.plans import products as prod
 from salesmart.plans import sales as dash
 from salesmart.plans import star
+from salesmart.session import local_path, scratch_path, shared_root, warehouse_root
+from salesmart.sources.csv import read_csv, write_csv
 from salesmart.sources.exports import Exports, read_export
+from salesmart.sources.jdbc import derby_url
+from salesmart.sources.warehouse import read_table
 
 # The dashboard selections the demonstration jobs use.
 SLICE_SELECTION = {"year": 2024, "month": "March", "country": "France"}
@@ -213,3 +218,59 @@ def product_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return prod.product_clusters(prod.product_matrix(prod.product_lines(_sales(spark, folder))))
+
+
+# ------------------------------------------------------- loads and audits
+
+def star_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the file warehouse under the shared folder; the written facts."""
+    _, fact = etl.star_etl(spark, _exports(spark, folder), warehouse_root(spark))
+    return fact
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a warehouse load, then audit the tables it wrote."""
+    root = warehouse_root(spark)
+    load_id, _ = etl.star_etl(spark, _exports(spark, folder), root)
+    return audit.load_audit(read_table(spark, root, "fact_sales", load_id),
+                            read_table(spark, root, "dim_product", load_id),
+                            read_table(spark, root, "dim_customer", load_id))
+
+
+def match_audit(spark: SparkSession, folder: str) -> DataFrame:
+    e = _exports(spark, folder)
+    return audit.match_audit(e.order_lines, e.order_headers, e.customer_accounts,
+                             e.product_catalog, e.staff)
+
+
+def duplicate_names(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_names(read_export(spark, folder, "customer_accounts"),
+                                 read_export(spark, folder, "product_catalog"))
+
+
+def jdbc_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star into an embedded Derby database under the shared folder."""
+    url = derby_url(local_path(f"{shared_root(spark)}/salesmart/derby_warehouse"))
+    return etl.jdbc_warehouse_load(spark, _exports(spark, folder), url)
+
+
+# ------------------------------------------------------- files and demo data
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order headers as CSV to a fresh folder and read them back."""
+    heads = read_export(spark, folder, "order_headers")
+    out = scratch_path(spark, "csv/order_headers")
+    write_csv(heads, out)
+    return read_csv(spark, out, heads.schema)
+
+
+def augment_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write demonstration copies of orders and customers to a fresh folder."""
+    return augment.augment_sources(spark, read_export(spark, folder, "order_headers"),
+                                   read_export(spark, folder, "customer_accounts"),
+                                   scratch_path(spark, "augmented"))
+
+
+def reassign_countries(spark: SparkSession, folder: str) -> DataFrame:
+    customers = read_export(spark, folder, "customer_accounts")
+    return augment.reassign_countries(customers).select("customer_id", "country")

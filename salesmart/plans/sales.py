@@ -230,19 +230,29 @@ def filter_domains(view: DataFrame) -> DataFrame:
 
 def kpi_labels(view: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD,
                tax_rate: Decimal = TAX_RATE) -> DataFrame:
-    """The KPIs and delivery shares as the dashboard prints them."""
-    kpis = sales_kpis(view, threshold, tax_rate)
-    shares = delivery_status(view).groupBy().agg(
-        F.max(F.when(F.col("status") == "Delivered", F.col("pct"))).alias("delivered_pct"),
-        F.max(F.when(F.col("status") == "Pending", F.col("pct"))).alias("pending_pct"))
-    # Both sides are single-row aggregates.
-    return kpis.join(F.broadcast(shares), how="inner").select(
+    """The KPIs and delivery shares as the dashboard prints them.
+
+    An order has one shipped date, so its (order, shipped date) pair is the
+    order itself: one aggregate over order totals gives both the KPIs and
+    the delivery counts.
+    """
+    orders = view.groupBy("order_id", "shipped_date").agg(
+        F.sum("sales_amount").cast(TOTAL_TYPE).alias("total"))
+    agg = orders.agg(*_kpi_aggregates(F.col("total"), threshold, tax_rate),
+                     F.count_if(F.col("shipped_date").isNotNull()).alias("delivered"),
+                     F.count_if(F.col("shipped_date").isNull()).alias("pending"))
+    both = (F.col("delivered") + F.col("pending")).cast("double")
+
+    def share(c: str) -> Column:
+        return F.when(both > 0, (F.lit(100.0) * F.col(c).cast("double")) / both)
+
+    return agg.select(
         euro_text("total_revenue").alias("total_revenue_text"),
         F.col("high_value_orders").cast("string").alias("high_value_orders_text"),
         euro_text("estimated_tax").alias("estimated_tax_text"),
         F.col("total_orders").cast("string").alias("total_orders_text"),
-        percent_text("delivered_pct").alias("delivered_text"),
-        percent_text("pending_pct").alias("pending_text"))
+        percent_text(share("delivered")).alias("delivered_text"),
+        percent_text(share("pending")).alias("pending_text"))
 
 
 def dashboard(view: DataFrame, year: int | None = None, month: str | None = None,

@@ -77,6 +77,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (set up if needed)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Where the demonstration jobs keep their warehouse loads."""
+    return f"{shared_root(spark)}/salesmart/warehouse"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
