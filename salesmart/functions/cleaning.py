@@ -22,7 +22,7 @@ MONEY_TYPE = "decimal(19,4)"
 # Date forms of the exports, tried in this order; the first that reads the
 # whole text as a real calendar date and time wins.  Month-first forms come
 # before day-first ones, so '2/3/2024' is 3 February and '13/2/2024' can only
-# be 13 February.  'yyyy' needs four digits, so two-digit years never fit.
+# be 13 February.  Years have four digits, so two-digit years never fit.
 DATE_FORMS = (
     "M/d/yyyy",
     "M/d/yyyy H:mm",
@@ -34,6 +34,10 @@ DATE_FORMS = (
     "yyyy-MM-dd HH:mm:ss",
 )
 
+# The same forms as text shapes: slashed (either field order) and ISO.
+_SLASHED = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
+_ISO = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -76,29 +80,50 @@ def clean_currency(c: Column | str, data_type: str = MONEY_TYPE,
             .otherwise(parsed))
 
 
-def parse_timestamp_lenient(c: Column | str, forms: Sequence[str] = DATE_FORMS) -> Column:
+def parse_timestamp_lenient(c: Column | str, forms: Sequence[str] | None = None) -> Column:
     """Date text as a zone-less timestamp; blank or unreadable text gives null.
 
-    Each form is first checked with ``try_to_timestamp`` and only then parsed
-    with ``to_timestamp_ntz``, so the wall-clock value is kept exactly (no
-    session time zone is involved) and a bad value never raises.
+    With the default forms (:data:`DATE_FORMS`) the text's shape is matched
+    once and its digit fields are assembled with ``try_make_timestamp_ntz``
+    (month first, else day first), which checks the calendar without
+    throwing and keeps the wall-clock value exactly.  Other ``forms`` are
+    tried in order with the pattern parser.
     """
     text = unicode_trim(c)
-    attempts = [
-        F.when(F.try_to_timestamp(text, F.lit(form)).isNotNull(),
-               F.to_timestamp_ntz(text, F.lit(form)))
-        for form in forms
-    ]
-    return F.when(text != "", F.coalesce(*attempts))
-
-
-def unreadable_date(c: Column | str, forms: Sequence[str] = DATE_FORMS) -> Column:
+    if forms is not None and tuple(forms) != DATE_FORMS:
+        attempts = [
+            F.when(F.try_to_timestamp(text, F.lit(form)).isNotNull(),
+                   F.to_timestamp_ntz(text, F.lit(form)))
+            for form in forms
+        ]
+        return F.when(text != "", F.coalesce(*attempts))
+    parts = F.split(text, "[/ :-]")
+
+    def part(i: int) -> Column:
+        return F.element_at(parts, i).cast("int")
+
+    n = F.size(parts)
+    hour = F.when(n >= 5, part(4)).otherwise(F.lit(0))
+    minute = F.when(n >= 5, part(5)).otherwise(F.lit(0))
+    second = F.when(n >= 6, part(6)).otherwise(F.lit(0))
+    time_ok = (hour < 24) & (minute < 60) & (second < 60)
+
+    def stamp(year: Column, month: Column, day: Column) -> Column:
+        return F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
+
+    slashed = F.coalesce(stamp(part(3), part(1), part(2)), stamp(part(3), part(2), part(1)))
+    iso = stamp(part(1), part(2), part(3))
+    return (F.when(text.rlike(_SLASHED) & time_ok, slashed)
+            .when(text.rlike(_ISO) & time_ok, iso))
+
+
+def unreadable_date(c: Column | str, forms: Sequence[str] | None = None) -> Column:
     """True where date text is present (not blank) but fits no form."""
     text = unicode_trim(c)
     return (text != "") & parse_timestamp_lenient(c, forms).isNull()
 
 
-def parse_timestamp_strict(c: Column | str, forms: Sequence[str] = DATE_FORMS,
+def parse_timestamp_strict(c: Column | str, forms: Sequence[str] | None = None,
                            what: str = "date") -> Column:
     """Like :func:`parse_timestamp_lenient`, but present text that fits no form
     fails the query.  Null or blank text gives null."""

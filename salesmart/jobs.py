@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.materialize import materialize
 from salesmart.plans import audit, augment, etl
 from salesmart.plans import products as prod
 from salesmart.plans import sales as dash
@@ -29,10 +30,11 @@ def _exports(spark: SparkSession, folder: str) -> Exports:
     return Exports.from_folder(spark, folder)
 
 
-def _sales(spark: SparkSession, folder: str, with_staff: bool = False) -> DataFrame:
+def _sales(spark: SparkSession, folder: str, with_staff: bool = False,
+           keyed: bool = False) -> DataFrame:
     e = _exports(spark, folder)
     return star.sales_lines(e.order_lines, e.order_headers, e.customer_accounts,
-                            e.product_catalog, e.staff if with_staff else None)
+                            e.product_catalog, e.staff if with_staff else None, keyed=keyed)
 
 
 def _view(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +88,7 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _sales(spark, folder).select(*star.FACT_COLUMNS)
+    return _sales(spark, folder, keyed=True).select(*star.FACT_COLUMNS)
 
 
 # ------------------------------------------------------------- dashboard
@@ -181,7 +183,8 @@ def top_categories_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_customers(spark: SparkSession, folder: str) -> DataFrame:
     e = _exports(spark, folder)
-    sales = star.sales_lines(e.order_lines, e.order_headers, e.customer_accounts, e.product_catalog)
+    sales = star.sales_lines(e.order_lines, e.order_headers, e.customer_accounts, e.product_catalog,
+                             keyed=False)
     return dash.unmatched_customers(e.order_headers, e.customer_accounts, sales)
 
 
@@ -209,7 +212,8 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_intensity(spark: SparkSession, folder: str) -> DataFrame:
-    return prod.revenue_intensity(prod.product_matrix(prod.product_lines(_sales(spark, folder))))
+    matrix = prod.product_matrix(prod.product_lines(_sales(spark, folder)))
+    return prod.revenue_intensity(materialize(matrix))
 
 
 def product_report(spark: SparkSession, folder: str) -> DataFrame:

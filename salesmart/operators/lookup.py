@@ -33,6 +33,8 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
 
     ``count_col`` names a column with per-key row counts when ``df`` already
     has one row per key; otherwise rows are counted with a map-side combine.
+    The total is a scalar subquery: Spark runs it once, ahead of the query
+    that uses it.
     """
     if count_col is None:
         counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_sm_rows"))
@@ -69,17 +71,15 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     if clash:
         raise ValueError(f"right columns clash with left columns: {sorted(clash)}")
 
-    # At most 1/hot_share keys, so a table of bounded size.
-    hot_set = F.broadcast(hot.select(F.col(left_key).alias("_sm_hk")).distinct())
-    hot_right = right.join(hot_set, _eq(right[right_key], hot_set["_sm_hk"], null_safe), "left_semi")
-    hot_side = F.broadcast(hot_right.select(
-        F.col(right_key).alias("_sm_hk"), F.lit(True).alias("_sm_hm"),
-        *[F.col(c).alias(f"_sm_h_{c}") for c in value_cols]))
-    hot_flags = hot_set.withColumn("_sm_hot", F.lit(True))
-
-    flagged = (left.join(hot_flags, _eq(left[left_key], hot_flags["_sm_hk"], null_safe), "left")
-               .drop("_sm_hk"))
-    flagged = (flagged.join(hot_side, _eq(flagged[left_key], hot_side["_sm_hk"], null_safe), "left")
+    # At most 1/hot_share keys, so a table of bounded size: each hot key with
+    # its reference row, if it has one.
+    hot_set = hot.select(F.col(left_key).alias("_sm_hk")).distinct()
+    hot_right = right.select(F.col(right_key).alias("_sm_rk"), F.lit(True).alias("_sm_hm"),
+                             *[F.col(c).alias(f"_sm_h_{c}") for c in value_cols])
+    hot_table = (hot_set.join(hot_right, _eq(hot_set["_sm_hk"], hot_right["_sm_rk"], null_safe), "left")
+                 .drop("_sm_rk").withColumn("_sm_hot", F.lit(True)))
+    hot_table = F.broadcast(hot_table)
+    flagged = (left.join(hot_table, _eq(left[left_key], hot_table["_sm_hk"], null_safe), "left")
                .drop("_sm_hk"))
     spread = [F.col(c) for c in (spread_by or left.columns)]
     salt = F.when(F.col("_sm_hot"),

@@ -28,13 +28,21 @@ _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition above bi
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str,
-                partition_by: str | None = None) -> DataFrame:
+                partition_by: str | None = None, bucket: Column | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order.
 
     With ``partition_by``, positions restart at 1 for each value of that
     column (rows are still sorted globally, by the partition column first),
     so a large group never lands in one task.
+
+    ``bucket`` may give a coarse, order-preserving key with a bounded number
+    of rows per value (a calendar day of timestamps at second precision
+    holds at most 86,400).  Rows are then numbered inside their bucket and
+    shifted by the sizes of earlier buckets; nothing is sorted globally or
+    checkpointed, and the plan stays lazy.
     """
+    if bucket is not None:
+        return _number_in_buckets(df, order_by, name, partition_by, bucket)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     if partition_by is not None:
         order_cols = [F.col(partition_by)] + order_cols
@@ -60,3 +68,26 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str,
                     .withColumn(name, F.col(name) - F.col("_sm_start") + 1)
                     .drop("_sm_group", "_sm_start"))
     return numbered.drop("_sm_id", "_sm_part", "_sm_idx", "_sm_offset")
+
+
+def _number_in_buckets(df: DataFrame, order_by: Sequence[Column | str], name: str,
+                       partition_by: str | None, bucket: Column) -> DataFrame:
+    groups = [partition_by] if partition_by is not None else []
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    bucketed = df.withColumn("_sm_bucket", bucket)
+    sizes = bucketed.groupBy(*groups, "_sm_bucket").agg(F.count(F.lit(1)).alias("_sm_n"))
+    # One row per bucket: the earlier buckets' sizes, summed.
+    earlier = Window.partitionBy(*groups).orderBy("_sm_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    keys = groups + ["_sm_bucket"]
+    offsets = sizes.select(*[F.col(c).alias(f"_sm_o{i}") for i, c in enumerate(keys)],
+                           F.coalesce(F.sum("_sm_n").over(earlier), F.lit(0)).alias("_sm_offset"))
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    numbered = bucketed.withColumn("_sm_rn", F.row_number().over(within))
+    cond = None
+    for i, c in enumerate(keys):
+        k = numbered[c].eqNullSafe(offsets[f"_sm_o{i}"])
+        cond = k if cond is None else cond & k
+    joined = numbered.join(offsets, cond).drop(*[f"_sm_o{i}" for i in range(len(keys))])
+    return (joined.withColumn(name, (F.col("_sm_offset") + F.col("_sm_rn")).cast("long"))
+            .drop("_sm_bucket", "_sm_rn", "_sm_offset"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.materialize import materialize
 from salesmart.operators.topk import top_k
 from salesmart.plans.star import SALES_CTE
 
@@ -60,7 +61,7 @@ def top_products(matrix: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
 def revenue_intensity(matrix: DataFrame) -> DataFrame:
     """Revenue scaled to 0..1 between the least and greatest product, and bubble size.
 
-    The range comes from one scalar subquery over the matrix; every product
+    The range comes from scalar subqueries over the matrix; every product
     gets 0 when all revenues are equal.
     """
     lo = matrix.agg(F.min("revenue")).scalar()
@@ -73,7 +74,8 @@ def revenue_intensity(matrix: DataFrame) -> DataFrame:
 
 def product_report(lines: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Every product's measures, colour intensity, bubble size and top-k flag."""
-    matrix = product_matrix(lines)
+    # The range, the top products and the report all read the matrix.
+    matrix = materialize(product_matrix(lines))
     scaled = revenue_intensity(matrix)
     best = top_products(matrix, k).select("product_name", F.lit(True).alias("is_top"))
     # best holds at most k rows.

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.formatting import euro_text, percent_text
+from salesmart.operators.materialize import materialize
 from salesmart.operators.numbering import number_rows
 from salesmart.operators.topk import top_k, top_k_per_group
 from salesmart.plans.star import SALES_CTE
@@ -212,13 +213,17 @@ def filter_domains(view: DataFrame) -> DataFrame:
     Years and countries come from the unfiltered view (non-null, exact
     text); months are always the twelve names in calendar order.
     """
-    years = view.where(F.col("year").isNotNull()).select("year").distinct()
-    countries = view.where(F.col("client_country").isNotNull()) \
-        .select(F.col("client_country").alias("value")).distinct()
-    numbered_years = number_rows(years, ["year"], "position").select(
+    choices = materialize(view.groupingSets([["year"], ["client_country"]], "year", "client_country")
+                          .agg(F.grouping_id().alias("_gid")))
+    years = choices.where((F.col("_gid") == 1) & F.col("year").isNotNull()).select("year")
+    countries = choices.where((F.col("_gid") == 2) & F.col("client_country").isNotNull()) \
+        .select(F.col("client_country").alias("value"))
+    numbered_years = number_rows(years, ["year"], "position", bucket=F.col("year")).select(
         F.lit("year").alias("field"), F.col("year").cast("string").alias("value"),
         F.col("position").cast("int").alias("position"))
-    numbered_countries = number_rows(countries, ["value"], "position").select(
+    # Bucketed by first character: countries are few per letter.
+    numbered_countries = number_rows(countries, ["value"], "position",
+                                     bucket=F.substring("value", 1, 1)).select(
         F.lit("country").alias("field"), "value", F.col("position").cast("int").alias("position"))
     months = month_table(view.sparkSession).select(
         F.lit("month").alias("field"), F.col("month").alias("value"),
@@ -255,6 +260,75 @@ def kpi_labels(view: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD,
         percent_text(share("pending")).alias("pending_text"))
 
 
+_PANEL_VALUE = "decimal(38,6)"
+
+
+def _panel_sums(part: DataFrame, groups: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """One grouping-sets aggregate holding every panel's sums.
+
+    Sets (each prefixed by ``groups``): (order_id, shipped_date) for the KPIs
+    and delivery, (order_date) for the trend, (client) and (category) for
+    the rankings.  Rows are expanded once per set and combined map-side, so
+    the slice is read and shuffled once for all panels.
+    """
+    sets = {"orders": ["order_id", "shipped_date"], "trend": ["order_date"],
+            "clients": ["client"], "categories": ["category"]}
+    cols = groups + ["order_id", "shipped_date", "order_date", "client", "category"]
+    n = len(cols)
+
+    def gid(members: list[str]) -> int:
+        return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in members)
+
+    ids = {name: gid(groups + members) for name, members in sets.items()}
+    sums = part.groupingSets([groups + m for m in sets.values()], *cols).agg(
+        F.grouping_id().alias("_gid"), F.sum("sales_amount").cast(TOTAL_TYPE).alias("revenue"))
+    return sums, ids
+
+
+def _panels(sums: DataFrame, ids: dict[str, int], groups: list[str],
+            threshold: Decimal, tax_rate: Decimal) -> DataFrame:
+    def part(name: str) -> DataFrame:
+        return sums.where(F.col("_gid") == ids[name])
+
+    orders = part("orders").select(*groups, "shipped_date", F.col("revenue").alias("total"))
+    totals = orders.groupBy(*groups).agg(
+        *_kpi_aggregates(F.col("total"), threshold, tax_rate),
+        F.count_if(F.col("shipped_date").isNotNull()).alias("delivered"),
+        F.count_if(F.col("shipped_date").isNull()).alias("pending"))
+    items = [("kpi", 1, "total_revenue", "total_revenue"),
+             ("kpi", 2, "high_value_orders", "high_value_orders"),
+             ("kpi", 3, "estimated_tax", "estimated_tax"),
+             ("kpi", 4, "total_orders", "total_orders"),
+             ("delivery", 1, "Delivered", "delivered"),
+             ("delivery", 2, "Pending", "pending")]
+    fixed = totals.select(*groups, F.explode(F.array(*[
+        F.struct(F.lit(panel).alias("panel"), F.lit(pos).alias("position"), F.lit(label).alias("label"),
+                 F.col(c).cast(_PANEL_VALUE).alias("value"))
+        for panel, pos, label, c in items])).alias("r")).select(*groups, "r.*")
+
+    trend_rows = part("trend").where(F.col("order_date").isNotNull()) \
+        .select(*groups, "order_date", "revenue")
+    trend = number_rows(trend_rows, ["order_date"], "position",
+                        partition_by=groups[0] if groups else None,
+                        bucket=F.to_date("order_date")).select(
+        *groups, F.lit("trend").alias("panel"), F.col("position").cast("int").alias("position"),
+        F.date_format("order_date", "yyyy-MM-dd HH:mm:ss").alias("label"),
+        F.col("revenue").cast(_PANEL_VALUE).alias("value"))
+
+    def ranking(name: str, label: str, k: int) -> DataFrame:
+        rows = part(name).where(F.col(label).isNotNull()).select(*groups, label, "revenue")
+        ranked = (top_k_per_group(rows, groups[0], "revenue", label, k) if groups
+                  else top_k(rows, "revenue", label, k))
+        return ranked.select(*groups, F.lit(name if name != "clients" else "top_clients").alias("panel"),
+                             F.col("rank").alias("position"), F.col(label).alias("label"),
+                             F.col("revenue").cast(_PANEL_VALUE).alias("value"))
+
+    clients = ranking("clients", "client", TOP_CLIENTS)
+    categories = ranking("categories", "category", TOP_CATEGORIES) \
+        .withColumn("panel", F.lit("top_categories"))
+    return fixed.unionByName(trend).unionByName(clients).unionByName(categories)
+
+
 def dashboard(view: DataFrame, year: int | None = None, month: str | None = None,
               country: str | None = None, threshold: Decimal = HIGH_VALUE_THRESHOLD,
               tax_rate: Decimal = TAX_RATE) -> DataFrame:
@@ -262,37 +336,13 @@ def dashboard(view: DataFrame, year: int | None = None, month: str | None = None
 
     Panels: 'kpi' (four numbers), 'trend' (one row per timestamp),
     'top_clients', 'delivery' and 'top_categories'.  An empty selection gives
-    zero KPIs, two zero delivery rows and nothing else.
+    zero KPIs, two zero delivery rows and nothing else.  Every panel comes
+    from one grouping-sets aggregate of the slice.
     """
-    value_type = "decimal(38,6)"
     part = slice_sales(view, year, month, country)
-    kpis = sales_kpis(part, threshold, tax_rate)
-    kpi_rows = kpis.select(F.explode(F.array(
-        F.struct(F.lit(1).alias("position"), F.lit("total_revenue").alias("label"),
-                 F.col("total_revenue").cast(value_type).alias("value")),
-        F.struct(F.lit(2).alias("position"), F.lit("high_value_orders").alias("label"),
-                 F.col("high_value_orders").cast(value_type).alias("value")),
-        F.struct(F.lit(3).alias("position"), F.lit("estimated_tax").alias("label"),
-                 F.col("estimated_tax").cast(value_type).alias("value")),
-        F.struct(F.lit(4).alias("position"), F.lit("total_orders").alias("label"),
-                 F.col("total_orders").cast(value_type).alias("value")))).alias("r")) \
-        .select(F.lit("kpi").alias("panel"), "r.*")
-    trend = number_rows(revenue_trend(part), ["order_date"], "position").select(
-        F.lit("trend").alias("panel"), F.col("position").cast("int").alias("position"),
-        F.date_format("order_date", "yyyy-MM-dd HH:mm:ss").alias("label"),
-        F.col("revenue").cast(value_type).alias("value"))
-    clients = top_clients(part).select(
-        F.lit("top_clients").alias("panel"), F.col("rank").alias("position"),
-        F.col("client").alias("label"), F.col("revenue").cast(value_type).alias("value"))
-    delivery = delivery_status(part).select(
-        F.lit("delivery").alias("panel"),
-        F.when(F.col("status") == "Delivered", 1).otherwise(2).alias("position"),
-        F.col("status").alias("label"), F.col("orders").cast(value_type).alias("value"))
-    categories = top_categories(part).select(
-        F.lit("top_categories").alias("panel"), F.col("rank").alias("position"),
-        F.col("category").alias("label"), F.col("revenue").cast(value_type).alias("value"))
-    return (kpi_rows.unionByName(trend).unionByName(clients)
-            .unionByName(delivery).unionByName(categories))
+    sums, ids = _panel_sums(part, [])
+    # Every panel reads these sums: compute them once.
+    return _panels(materialize(sums), ids, [], threshold, tax_rate)
 
 
 # -------------------------------------------------- every selection at once
@@ -350,49 +400,14 @@ def dashboard_by_country(view: DataFrame, threshold: Decimal = HIGH_VALUE_THRESH
                          tax_rate: Decimal = TAX_RATE) -> DataFrame:
     """Every dashboard panel for each customer country (all years and months).
 
-    Rows are (country, panel, position, label, value), the panels of
-    :func:`dashboard` computed per country in one pass of grouped
-    aggregates, so any country selection is a filter on this table.
+    Rows are (country, panel, position, label, value): the panels of
+    :func:`dashboard` for each non-null country, from one grouping-sets
+    aggregate, so any country selection is a filter on this table.
     """
-    value_type = "decimal(38,6)"
     located = view.where(F.col("client_country").isNotNull())
-    orders = located.groupBy("client_country", "order_id").agg(
-        F.sum("sales_amount").cast(TOTAL_TYPE).alias("total"))
-    kpis = orders.groupBy("client_country").agg(*_kpi_aggregates(F.col("total"), threshold, tax_rate))
-    kpi_rows = kpis.select("client_country", F.explode(F.array(
-        F.struct(F.lit(1).alias("position"), F.lit("total_revenue").alias("label"),
-                 F.col("total_revenue").cast(value_type).alias("value")),
-        F.struct(F.lit(2).alias("position"), F.lit("high_value_orders").alias("label"),
-                 F.col("high_value_orders").cast(value_type).alias("value")),
-        F.struct(F.lit(3).alias("position"), F.lit("estimated_tax").alias("label"),
-                 F.col("estimated_tax").cast(value_type).alias("value")),
-        F.struct(F.lit(4).alias("position"), F.lit("total_orders").alias("label"),
-                 F.col("total_orders").cast(value_type).alias("value")))).alias("r")) \
-        .select("client_country", F.lit("kpi").alias("panel"), "r.*")
-    trend = number_rows(revenue_trend_by_country(located), ["order_date"], "position",
-                        partition_by="client_country").select(
-        "client_country", F.lit("trend").alias("panel"), F.col("position").cast("int").alias("position"),
-        F.date_format("order_date", "yyyy-MM-dd HH:mm:ss").alias("label"),
-        F.col("revenue").cast(value_type).alias("value"))
-    clients = top_clients_by_country(located).select(
-        "client_country", F.lit("top_clients").alias("panel"), F.col("rank").alias("position"),
-        F.col("client").alias("label"), F.col("revenue").cast(value_type).alias("value"))
-    pairs = located.select("client_country", "order_id", "shipped_date").distinct()
-    counts = pairs.groupBy("client_country").agg(
-        F.count_if(F.col("shipped_date").isNotNull()).alias("delivered"),
-        F.count_if(F.col("shipped_date").isNull()).alias("pending"))
-    delivery = _delivery_rows(counts, ["client_country"]).select(
-        "client_country", F.lit("delivery").alias("panel"),
-        F.when(F.col("status") == "Delivered", 1).otherwise(2).alias("position"),
-        F.col("status").alias("label"), F.col("orders").cast(value_type).alias("value"))
-    category_revenue = located.groupBy("client_country", "category").agg(
-        F.sum("sales_amount").cast(TOTAL_TYPE).alias("revenue"))
-    categories = top_k_per_group(category_revenue, "client_country", "revenue", "category",
-                                 TOP_CATEGORIES).select(
-        "client_country", F.lit("top_categories").alias("panel"), F.col("rank").alias("position"),
-        F.col("category").alias("label"), F.col("revenue").cast(value_type).alias("value"))
-    return (kpi_rows.unionByName(trend).unionByName(clients).unionByName(delivery)
-            .unionByName(categories).withColumnRenamed("client_country", "country"))
+    sums, ids = _panel_sums(located, ["client_country"])
+    return _panels(materialize(sums), ids, ["client_country"], threshold, tax_rate) \
+        .withColumnRenamed("client_country", "country")
 
 
 # ------------------------------------------------------------- other views

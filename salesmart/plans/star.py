@@ -128,14 +128,15 @@ def employee_lookup(staff: DataFrame) -> DataFrame:
 
 def clean_line_prices(lines: DataFrame) -> DataFrame:
     """Each distinct line's price text as decimal(19,4); unreadable text fails."""
-    return (lines.select("line_id", "unit_price").dropDuplicates(["line_id"])
+    return (lines.select("line_id", "unit_price").distinct()
             .select("line_id", clean_currency("unit_price").alias("unit_price")))
 
 
 def sold_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with their amount: quantity times the cleaned price."""
-    distinct = lines.select("line_id", "order_id", "product", "quantity", "unit_price") \
-        .dropDuplicates(["line_id"])
+    # Copies repeat the whole row, so a hash distinct over the columns used
+    # removes them (combined map-side before the shuffle).
+    distinct = lines.select("line_id", "order_id", "product", "quantity", "unit_price").distinct()
     return distinct.withColumn(
         "sales_amount",
         (F.col("quantity") * clean_currency("unit_price")).cast("decimal(19,4)"))
@@ -143,14 +144,12 @@ def sold_lines(lines: DataFrame) -> DataFrame:
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order id (copies in the export are whole-row repeats)."""
-    return orders.select("order_id", "customer", "employee", "order_date", "shipped_date") \
-        .dropDuplicates(["order_id"])
+    return orders.select("order_id", "customer", "employee", "order_date", "shipped_date").distinct()
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct line whose order exists, with the header's raw text columns."""
-    distinct = lines.select("line_id", "order_id", "product", "quantity", "unit_price") \
-        .dropDuplicates(["line_id"])
+    distinct = lines.select("line_id", "order_id", "product", "quantity", "unit_price").distinct()
     heads = distinct_orders(orders)
     joined = distinct.join(heads, "order_id", "inner")
     return joined.select("line_id", "order_id", "product", "quantity", "unit_price",
@@ -168,7 +167,7 @@ def orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def parse_order_dates(orders: DataFrame) -> DataFrame:
     """Each order's dates as zone-less timestamps: strict order date, lenient ship date."""
-    heads = orders.select("order_id", "order_date", "shipped_date").dropDuplicates(["order_id"])
+    heads = orders.select("order_id", "order_date", "shipped_date").distinct()
     return heads.select(
         "order_id",
         parse_timestamp_strict("order_date", what="order date").alias("order_date"),
@@ -179,7 +178,7 @@ def parse_order_dates(orders: DataFrame) -> DataFrame:
 
 def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                 catalog: DataFrame, staff: DataFrame | None = None,
-                products: DataFrame | None = None) -> DataFrame:
+                products: DataFrame | None = None, keyed: bool = True) -> DataFrame:
     """Every sold line (distinct, with an order) with all keys and attributes.
 
     Columns: line_id, order_id, order_date, shipped_date, quantity,
@@ -194,14 +193,29 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     bounded set of hot keys and salts their rows (see
     :func:`salesmart.operators.lookup.lookup`).  ``products`` may pass a
     precomputed :func:`product_keys` table.
+
+    With ``keyed=False`` the product keys are not built: lines look up only
+    their category (the same value the product dimension would give), and
+    ``product_key`` is null.  The dashboard needs no more than that.
     """
-    keys = products if products is not None else product_keys(lines, catalog)
     priced = sold_lines(lines)
-    hot_products = hot_keys(keys.select(F.col("product_name").alias("product"), "line_count"),
-                            "product", count_col="line_count")
-    product_side = keys.select("product_name", "product_key", "category")
+    if keyed:
+        keys = products if products is not None else product_keys(lines, catalog)
+        hot_products = hot_keys(keys.select(F.col("product_name").alias("product"), "line_count"),
+                                "product", count_col="line_count")
+        product_side = keys.select("product_name", "product_key", "category")
+    else:
+        hot_products = hot_keys(lines, "product")
+        cats = catalog_categories(catalog)
+        product_side = cats.select(
+            "product_name", F.lit(None).cast("long").alias("product_key"),
+            F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)).alias("category"))
     with_products = lookup(priced, product_side, "product", "product_name", how="left",
                            hot=hot_products, spread_by=["line_id"])
+    if not keyed:
+        # Every sold product has a dimension row, so an unmatched name is 'General'.
+        with_products = with_products.withColumn(
+            "category", F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)))
 
     heads = orders.select("order_id", "customer", "employee", "order_date", "shipped_date")
     with_customer = lookup(heads, customer_lookup(customers), "customer", "company", how="left",
@@ -209,7 +223,7 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     if staff is not None:
         with_customer = lookup(with_customer, employee_lookup(staff), "employee", "employee_name",
                                how="left", null_safe=False, spread_by=["order_id"])
-    order_side = with_customer.dropDuplicates(["order_id"])
+    order_side = with_customer.distinct()
     order_side = order_side.select(
         "order_id", "customer",
         F.when(F.col("customer_key").isNotNull(), F.col("customer")).alias("client"),
@@ -235,7 +249,8 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         "line_id", "order_id",
         order_date.alias("order_date"),
         "shipped_date", "quantity", "sales_amount",
-        F.coalesce(F.col("product_key"), F.lit(UNKNOWN_KEY)).cast("long").alias("product_key"),
+        (F.coalesce(F.col("product_key"), F.lit(UNKNOWN_KEY)).cast("long") if keyed
+         else F.col("product_key")).alias("product_key"),
         "product",
         F.coalesce(F.col("category"), F.lit("Unknown")).alias("category"),
         "customer", "customer_key", "client", "client_country", "employee_key", "employee_name",
