@@ -15,6 +15,7 @@ from salesmart.plans import audit, augment, etl
 from salesmart.plans import products as prod
 from salesmart.plans import sales as dash
 from salesmart.plans import star
+from salesmart.streaming import sales as streaming
 from salesmart.session import local_path, scratch_path, shared_root, warehouse_root
 from salesmart.sources.csv import read_csv, write_csv
 from salesmart.sources.exports import Exports, read_export
@@ -278,3 +279,42 @@ def augment_sources(spark: SparkSession, folder: str) -> DataFrame:
 def reassign_countries(spark: SparkSession, folder: str) -> DataFrame:
     customers = read_export(spark, folder, "customer_accounts")
     return augment.reassign_countries(customers).select("customer_id", "country")
+
+
+# ------------------------------------------------------------- streaming
+
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    schema = read_export(spark, folder, "order_lines").schema
+    # A glob: the file source needs a folder or a pattern, not a plain file.
+    return streaming.read_line_stream(spark, f"{folder.rstrip('/')}/order_lines.parque[t]", schema)
+
+
+def streaming_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the order lines into a fact table; the committed facts."""
+    e = _exports(spark, folder)
+    root = scratch_path(spark, "stream/fact")
+    query = streaming.stream_fact_sales(spark, _line_stream(spark, folder), e.order_headers,
+                                        e.customer_accounts, e.product_catalog, root,
+                                        f"{root}/_checkpoint")
+    query.awaitTermination()
+    return streaming.read_fact_sales(spark, root)
+
+
+def streaming_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the order lines into running order totals; the KPIs they give."""
+    e = _exports(spark, folder)
+    root = scratch_path(spark, "stream/kpis")
+    query = streaming.stream_order_totals(spark, _line_stream(spark, folder), e.order_headers,
+                                          e.customer_accounts, root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return streaming.read_sales_kpis(spark, root)
+
+
+def streaming_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the order lines into a running revenue trend; the trend."""
+    e = _exports(spark, folder)
+    root = scratch_path(spark, "stream/trend")
+    query = streaming.stream_revenue_trend(spark, _line_stream(spark, folder), e.order_headers,
+                                           e.customer_accounts, root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return streaming.read_revenue_trend(spark, root)

@@ -11,7 +11,12 @@ parallelism comes from the number of files, one per written partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# Stands in for a quoted empty field while reading, so that it is not taken
+# for the unquoted empty field that means null; it becomes '' again at once.
+_EMPTY_MARK = "\u0001"
 
 _COMMON = {
     "header": "true",
@@ -37,7 +42,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str,
     Empty unquoted fields are null; quoted empty fields are empty text.
     """
     options = dict(_COMMON)
-    options["emptyValue"] = ""
+    options["emptyValue"] = _EMPTY_MARK
     options["multiLine"] = "true" if multi_line else "false"
     options["mode"] = "FAILFAST"
-    return spark.read.options(**options).schema(schema).csv(path)
+    df = spark.read.options(**options).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in df.schema.fields])
