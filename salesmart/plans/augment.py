@@ -71,3 +71,13 @@ def augment_sources(spark: SparkSession, orders: DataFrame, customers: DataFrame
     from salesmart.sources.csv import read_csv
     return read_csv(spark, f"{out_root.rstrip('/')}/order_headers", orders.schema) \
         .select("order_id", "order_date")
+
+
+# ------------------------------------------------------------ reference SQL
+
+REASSIGN_COUNTRIES_SQL = f"""
+SELECT customer_id,
+       {list(DEMO_COUNTRIES)}[CAST(('0x' || substr(md5('{DEFAULT_SEED}:country:' || customer_id), 1, 8))::BIGINT % 8
+                                   AS INTEGER) + 1] AS country
+FROM customer_accounts
+"""
