@@ -80,6 +80,17 @@ def clean_currency(c: Column | str, data_type: str = MONEY_TYPE,
             .otherwise(parsed))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, evaluated once per row.
+
+    A one-element ``transform`` binds the value to a lambda variable, so an
+    expensive expression used several times in ``body`` is computed once,
+    and the expression tree stays small wherever Catalyst inlines it (a
+    pushed-down filter, a collapsed projection).
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse_timestamp_lenient(c: Column | str, forms: Sequence[str] | None = None) -> Column:
     """Date text as a zone-less timestamp; blank or unreadable text gives null.
 
@@ -89,38 +100,42 @@ def parse_timestamp_lenient(c: Column | str, forms: Sequence[str] | None = None)
     throwing and keeps the wall-clock value exactly.  Other ``forms`` are
     tried in order with the pattern parser.
     """
-    text = unicode_trim(c)
     if forms is not None and tuple(forms) != DATE_FORMS:
+        text = unicode_trim(c)
         attempts = [
             F.when(F.try_to_timestamp(text, F.lit(form)).isNotNull(),
                    F.to_timestamp_ntz(text, F.lit(form)))
             for form in forms
         ]
         return F.when(text != "", F.coalesce(*attempts))
-    parts = F.split(text, "[/ :-]")
 
-    def part(i: int) -> Column:
-        return F.element_at(parts, i).cast("int")
+    def from_parts(text: Column, parts: Column) -> Column:
+        def part(i: int) -> Column:
+            return F.element_at(parts, i).cast("int")
+
+        n = F.size(parts)
+        hour = F.when(n >= 5, part(4)).otherwise(F.lit(0))
+        minute = F.when(n >= 5, part(5)).otherwise(F.lit(0))
+        second = F.when(n >= 6, part(6)).otherwise(F.lit(0))
+        time_ok = (hour < 24) & (minute < 60) & (second < 60)
 
-    n = F.size(parts)
-    hour = F.when(n >= 5, part(4)).otherwise(F.lit(0))
-    minute = F.when(n >= 5, part(5)).otherwise(F.lit(0))
-    second = F.when(n >= 6, part(6)).otherwise(F.lit(0))
-    time_ok = (hour < 24) & (minute < 60) & (second < 60)
+        def stamp(year: Column, month: Column, day: Column) -> Column:
+            return F.try_make_timestamp_ntz(year, month, day, hour, minute,
+                                            second.cast("decimal(8,6)"))
 
-    def stamp(year: Column, month: Column, day: Column) -> Column:
-        return F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
+        slashed = F.coalesce(stamp(part(3), part(1), part(2)), stamp(part(3), part(2), part(1)))
+        iso = stamp(part(1), part(2), part(3))
+        return (F.when(text.rlike(_SLASHED) & time_ok, slashed)
+                .when(text.rlike(_ISO) & time_ok, iso))
 
-    slashed = F.coalesce(stamp(part(3), part(1), part(2)), stamp(part(3), part(2), part(1)))
-    iso = stamp(part(1), part(2), part(3))
-    return (F.when(text.rlike(_SLASHED) & time_ok, slashed)
-            .when(text.rlike(_ISO) & time_ok, iso))
+    return let(unicode_trim(c),
+               lambda text: let(F.split(text, "[/ :-]"), lambda parts: from_parts(text, parts)))
 
 
 def unreadable_date(c: Column | str, forms: Sequence[str] | None = None) -> Column:
     """True where date text is present (not blank) but fits no form."""
-    text = unicode_trim(c)
-    return (text != "") & parse_timestamp_lenient(c, forms).isNull()
+    return let(parse_timestamp_lenient(c, forms),
+               lambda ts: (unicode_trim(c) != "") & ts.isNull())
 
 
 def parse_timestamp_strict(c: Column | str, forms: Sequence[str] | None = None,
@@ -128,10 +143,21 @@ def parse_timestamp_strict(c: Column | str, forms: Sequence[str] | None = None,
     """Like :func:`parse_timestamp_lenient`, but present text that fits no form
     fails the query.  Null or blank text gives null."""
     raw = _col(c)
-    parsed = parse_timestamp_lenient(raw, forms)
-    return (F.when((unicode_trim(raw) != "") & parsed.isNull(),
-                   F.raise_error(F.concat(F.lit(f"unreadable {what}: '"), raw, F.lit("'"))))
-            .otherwise(parsed))
+    return let(parse_timestamp_lenient(raw, forms), lambda ts: (
+        F.when((unicode_trim(raw) != "") & ts.isNull(),
+               F.raise_error(F.concat(F.lit(f"unreadable {what}: '"), raw, F.lit("'"))))
+        .otherwise(ts)))
+
+
+def checked_timestamp(raw: Column | str, what: str = "date") -> Column:
+    """A struct (ts, bad): the lenient parse and whether present text failed it.
+
+    Lets a caller parse once and decide later, after a join, whether the
+    failure matters.
+    """
+    raw = _col(raw)
+    return let(parse_timestamp_lenient(raw), lambda ts: F.struct(
+        ts.alias("ts"), ((unicode_trim(raw) != "") & ts.isNull()).alias("bad")))
 
 
 def month_name(c: Column | str) -> Column:

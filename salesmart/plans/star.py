@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.cleaning import (clean_currency, month_name, parse_timestamp_lenient,
-                                          parse_timestamp_strict, unreadable_date)
+from salesmart.functions.cleaning import (checked_timestamp, clean_currency, month_name,
+                                          parse_timestamp_lenient, parse_timestamp_strict)
 from salesmart.operators.lookup import hot_keys, lookup
 from salesmart.operators.numbering import number_rows
 
@@ -234,17 +234,16 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         (F.when(F.col("employee_key").isNotNull(), F.col("employee")) if staff is not None
          else F.lit(None).cast("string")).alias("employee_name"),
         F.col("order_date").alias("order_date_text"),
-        unreadable_date("order_date").alias("_bad_order_date"),
-        parse_timestamp_lenient("order_date").alias("_order_ts"),
+        checked_timestamp("order_date").alias("_order"),
         parse_timestamp_lenient("shipped_date").alias("shipped_date"))
 
     # Order ids are not hot (a few lines per order); adaptive execution
     # still splits any oversized partition of this join at run time.
     joined = with_products.join(order_side, "order_id", "inner")
-    order_date = (F.when(F.col("_bad_order_date"),
+    order_date = (F.when(F.col("_order.bad"),
                          F.raise_error(F.concat(F.lit("unreadable order date: '"),
                                                 F.col("order_date_text"), F.lit("'"))))
-                  .otherwise(F.col("_order_ts")))
+                  .otherwise(F.col("_order.ts")))
     return joined.select(
         "line_id", "order_id",
         order_date.alias("order_date"),
