@@ -13,9 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex: outer runs of any Unicode white space, no-break space included
-# (Spark's own trim only removes ASCII spaces).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property), no-break space included:
+# tab, line feed, vertical tab, form feed, carriage return, space, next
+# line, no-break space, ogham space mark, en quad through hair space, line
+# and paragraph separators, narrow no-break space, medium mathematical
+# space, ideographic space.  Spark's own trim removes only ASCII spaces.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 MONEY_TYPE = "decimal(19,4)"
 
@@ -45,7 +50,7 @@ def _col(c: Column | str) -> Column:
 
 def unicode_trim(c: Column | str) -> Column:
     """Remove outer white space, including no-break and other Unicode spaces."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def trim_headers(df):

@@ -222,7 +222,9 @@ def product_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return prod.product_clusters(prod.product_matrix(prod.product_lines(_sales(spark, folder))))
+    # k-means passes over its input several times: compute the matrix once.
+    matrix = materialize(prod.product_matrix(prod.product_lines(_sales(spark, folder))))
+    return prod.product_clusters(matrix)
 
 
 # ------------------------------------------------------- loads and audits

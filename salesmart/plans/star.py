@@ -66,16 +66,20 @@ def product_keys(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Columns: product_key, product_name, category, first_line_id, line_count.
     ``line_count`` (raw lines naming the product) tells the fact load which
-    products are hot.
+    products are hot.  Building the keys reads every line's price, so a
+    price that does not read fails here.
     """
     firsts = lines.groupBy("product").agg(
         F.min("line_id").alias("first_line_id"),
-        F.count(F.lit(1)).alias("line_count"))
+        F.count(F.lit(1)).alias("line_count"),
+        # Reads every line's price, so an unreadable price fails the load
+        # here, even on a line whose order is missing.
+        F.count(clean_currency("unit_price")).alias("priced_lines"))
     cats = catalog_categories(catalog)
     matched = firsts.join(cats, firsts["product"].eqNullSafe(cats["product_name"]), "left").select(
         firsts["product"].alias("product_name"),
         F.coalesce(cats["category"], F.lit(DEFAULT_CATEGORY)).alias("category"),
-        "first_line_id", "line_count")
+        "first_line_id", "line_count", "priced_lines")
     keyed = number_rows(matched, ["first_line_id", "product_name"], "product_key")
     return keyed.select("product_key", "product_name", "category", "first_line_id", "line_count")
 
@@ -253,8 +257,10 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         "product",
         F.coalesce(F.col("category"), F.lit("Unknown")).alias("category"),
         "customer", "customer_key", "client", "client_country", "employee_key", "employee_name",
-        F.year(order_date).alias("year"),
-        month_name(order_date).alias("month"))
+        # Year and month come from the parsed value directly, so a filter on
+        # them (pushed down to the scan) parses each date once.
+        F.year("_order.ts").alias("year"),
+        month_name(F.col("_order.ts")).alias("month"))
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
