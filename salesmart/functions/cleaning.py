@@ -96,6 +96,59 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text`` (quotes, backslashes and
+    non-printing characters escaped)."""
+    out = []
+    for ch in text:
+        if ch in "'\\":
+            out.append("\\" + ch)
+        elif ch.isprintable() and ord(ch) < 0x7f:
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
+
+
+# The default date parse as one SQL expression over a text value ``{v}``:
+# trimmed text t and its digit fields p are bound once (one-element
+# transforms), the shape picks the field order, and try_make_timestamp_ntz
+# checks the calendar.  Building it from SQL text is a single call, however
+# many times a plan uses it.
+_PARSE_SQL = (
+    "element_at(transform(array(btrim({v}, " + _sql_string(WHITE_SPACE) + ")), t -> "
+    "element_at(transform(array(split(t, '[/ :-]')), p -> "
+    "CASE WHEN NOT ("
+    "  (CASE WHEN size(p) >= 5 THEN try_cast(p[3] AS INT) ELSE 0 END) < 24 AND "
+    "  (CASE WHEN size(p) >= 5 THEN try_cast(p[4] AS INT) ELSE 0 END) < 60 AND "
+    "  (CASE WHEN size(p) >= 6 THEN try_cast(p[5] AS INT) ELSE 0 END) < 60) THEN NULL "
+    "WHEN t RLIKE " + _sql_string(_SLASHED) + " THEN coalesce("
+    "  {stamp_md}, {stamp_dm}) "
+    "WHEN t RLIKE " + _sql_string(_ISO) + " THEN {stamp_iso} END), 1)), 1)")
+_TIME = ("CASE WHEN size(p) >= 5 THEN try_cast(p[3] AS INT) ELSE 0 END, "
+         "CASE WHEN size(p) >= 5 THEN try_cast(p[4] AS INT) ELSE 0 END, "
+         "cast(CASE WHEN size(p) >= 6 THEN try_cast(p[5] AS INT) ELSE 0 END AS DECIMAL(8,6))")
+
+
+def _stamp_sql(year: int, month: int, day: int) -> str:
+    return (f"try_make_timestamp_ntz(try_cast(p[{year}] AS INT), try_cast(p[{month}] AS INT), "
+            f"try_cast(p[{day}] AS INT), {_TIME})")
+
+
+def _parse_sql(value_sql: str) -> str:
+    return (_PARSE_SQL.replace("{stamp_md}", _stamp_sql(2, 0, 1))
+            .replace("{stamp_dm}", _stamp_sql(2, 1, 0))
+            .replace("{stamp_iso}", _stamp_sql(0, 1, 2))
+            .replace("{v}", value_sql))
+
+
+def _column_sql(c: Column | str) -> str | None:
+    """SQL text for a plain column name, else None."""
+    if isinstance(c, str):
+        return "`" + c.replace("`", "``") + "`"
+    return None
+
+
 def parse_timestamp_lenient(c: Column | str, forms: Sequence[str] | None = None) -> Column:
     """Date text as a zone-less timestamp; blank or unreadable text gives null.
 
@@ -113,10 +166,18 @@ def parse_timestamp_lenient(c: Column | str, forms: Sequence[str] | None = None)
             for form in forms
         ]
         return F.when(text != "", F.coalesce(*attempts))
+    name = _column_sql(c)
+    if name is not None:
+        return F.expr(_parse_sql(name))
+    # An arbitrary column expression: bind it to a lambda variable first.
+    return _parse_with(_col(c))
+
 
+def _parse_with(v: Column) -> Column:
+    """The default parse of an arbitrary text column (slower to build)."""
     def from_parts(text: Column, parts: Column) -> Column:
         def part(i: int) -> Column:
-            return F.element_at(parts, i).cast("int")
+            return F.element_at(parts, i).try_cast("int")
 
         n = F.size(parts)
         hour = F.when(n >= 5, part(4)).otherwise(F.lit(0))
@@ -133,7 +194,7 @@ def parse_timestamp_lenient(c: Column | str, forms: Sequence[str] | None = None)
         return (F.when(text.rlike(_SLASHED) & time_ok, slashed)
                 .when(text.rlike(_ISO) & time_ok, iso))
 
-    return let(unicode_trim(c),
+    return let(unicode_trim(v),
                lambda text: let(F.split(text, "[/ :-]"), lambda parts: from_parts(text, parts)))
 
 
@@ -148,7 +209,7 @@ def parse_timestamp_strict(c: Column | str, forms: Sequence[str] | None = None,
     """Like :func:`parse_timestamp_lenient`, but present text that fits no form
     fails the query.  Null or blank text gives null."""
     raw = _col(c)
-    return let(parse_timestamp_lenient(raw, forms), lambda ts: (
+    return let(parse_timestamp_lenient(c, forms), lambda ts: (
         F.when((unicode_trim(raw) != "") & ts.isNull(),
                F.raise_error(F.concat(F.lit(f"unreadable {what}: '"), raw, F.lit("'"))))
         .otherwise(ts)))
@@ -160,6 +221,11 @@ def checked_timestamp(raw: Column | str, what: str = "date") -> Column:
     Lets a caller parse once and decide later, after a join, whether the
     failure matters.
     """
+    name = _column_sql(raw)
+    if name is not None:
+        trimmed = f"btrim({name}, {_sql_string(WHITE_SPACE)})"
+        return F.expr(f"element_at(transform(array({_parse_sql(name)}), ts -> "
+                      f"named_struct('ts', ts, 'bad', {trimmed} != '' AND ts IS NULL)), 1)")
     raw = _col(raw)
     return let(parse_timestamp_lenient(raw), lambda ts: F.struct(
         ts.alias("ts"), ((unicode_trim(raw) != "") & ts.isNull()).alias("bad")))
