@@ -180,6 +180,47 @@ def parse_order_dates(orders: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ the fact load
 
+def order_side(orders: DataFrame, customers: DataFrame,
+               staff: DataFrame | None = None) -> DataFrame:
+    """One row per order with everything a sold line takes from its order.
+
+    Columns: order_id, customer (the header's text), client, customer_key,
+    client_country, employee_key, employee_name, order_date_text, _order
+    (struct of the parsed order date ``ts`` and ``bad``, true where present
+    text did not read), shipped_date.  The customer (and clerk) lookups run
+    on the raw rows; repeated headers are then removed and dates parsed once
+    per order.  Whether an unreadable order date fails the query is left to
+    :func:`checked_order_date`, applied to orders that have lines.
+    """
+    heads = orders.select("order_id", "customer", "employee", "order_date", "shipped_date")
+    with_customer = lookup(heads, customer_lookup(customers), "customer", "company", how="left",
+                           spread_by=["order_id"])
+    if staff is not None:
+        with_customer = lookup(with_customer, employee_lookup(staff), "employee", "employee_name",
+                               how="left", null_safe=False, spread_by=["order_id"])
+    distinct = with_customer.distinct()
+    return distinct.select(
+        "order_id", "customer",
+        F.when(F.col("customer_key").isNotNull(), F.col("customer")).alias("client"),
+        F.coalesce(F.col("customer_key"), F.lit(UNKNOWN_KEY)).cast("long").alias("customer_key"),
+        "client_country",
+        (F.coalesce(F.col("employee_key"), F.lit(UNKNOWN_KEY)).cast("long") if staff is not None
+         else F.lit(UNKNOWN_KEY).cast("long")).alias("employee_key"),
+        (F.when(F.col("employee_key").isNotNull(), F.col("employee")) if staff is not None
+         else F.lit(None).cast("string")).alias("employee_name"),
+        F.col("order_date").alias("order_date_text"),
+        checked_timestamp("order_date").alias("_order"),
+        parse_timestamp_lenient("shipped_date").alias("shipped_date"))
+
+
+def checked_order_date():
+    """The parsed order date of an :func:`order_side` row; fails where it did not read."""
+    return (F.when(F.col("_order.bad"),
+                   F.raise_error(F.concat(F.lit("unreadable order date: '"),
+                                          F.col("order_date_text"), F.lit("'"))))
+            .otherwise(F.col("_order.ts")))
+
+
 def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                 catalog: DataFrame, staff: DataFrame | None = None,
                 products: DataFrame | None = None, keyed: bool = True) -> DataFrame:
@@ -221,33 +262,12 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         with_products = with_products.withColumn(
             "category", F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)))
 
-    heads = orders.select("order_id", "customer", "employee", "order_date", "shipped_date")
-    with_customer = lookup(heads, customer_lookup(customers), "customer", "company", how="left",
-                           spread_by=["order_id"])
-    if staff is not None:
-        with_customer = lookup(with_customer, employee_lookup(staff), "employee", "employee_name",
-                               how="left", null_safe=False, spread_by=["order_id"])
-    order_side = with_customer.distinct()
-    order_side = order_side.select(
-        "order_id", "customer",
-        F.when(F.col("customer_key").isNotNull(), F.col("customer")).alias("client"),
-        F.coalesce(F.col("customer_key"), F.lit(UNKNOWN_KEY)).cast("long").alias("customer_key"),
-        "client_country",
-        (F.coalesce(F.col("employee_key"), F.lit(UNKNOWN_KEY)).cast("long") if staff is not None
-         else F.lit(UNKNOWN_KEY).cast("long")).alias("employee_key"),
-        (F.when(F.col("employee_key").isNotNull(), F.col("employee")) if staff is not None
-         else F.lit(None).cast("string")).alias("employee_name"),
-        F.col("order_date").alias("order_date_text"),
-        checked_timestamp("order_date").alias("_order"),
-        parse_timestamp_lenient("shipped_date").alias("shipped_date"))
+    orders_out = order_side(orders, customers, staff)
 
     # Order ids are not hot (a few lines per order); adaptive execution
     # still splits any oversized partition of this join at run time.
-    joined = with_products.join(order_side, "order_id", "inner")
-    order_date = (F.when(F.col("_order.bad"),
-                         F.raise_error(F.concat(F.lit("unreadable order date: '"),
-                                                F.col("order_date_text"), F.lit("'"))))
-                  .otherwise(F.col("_order.ts")))
+    joined = with_products.join(orders_out, "order_id", "inner")
+    order_date = checked_order_date()
     return joined.select(
         "line_id", "order_id",
         order_date.alias("order_date"),

@@ -19,11 +19,11 @@ timestamps, not with lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.functions.cleaning import clean_currency, parse_timestamp_lenient, unreadable_date
+from salesmart.functions.cleaning import clean_currency
 from salesmart.operators.materialize import materialize
 from salesmart.operators.numbering import number_rows
 from salesmart.plans import sales as dash
@@ -43,32 +43,9 @@ def read_line_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def prepared_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The order side of every sold line, computed once and stored.
-
-    Order dates are parsed leniently here with a flag for present text that
-    did not read; :func:`_order_date` fails on the flag only for orders that
-    do have lines, as the batch load does.
-    """
-    heads = orders.select("order_id", "customer", "order_date", "shipped_date")
-    cust = star.customer_lookup(customers)
-    joined = heads.join(cust, heads["customer"].eqNullSafe(cust["company"]), "left").drop("company")
-    out = joined.distinct().select(
-        "order_id",
-        F.when(F.col("customer_key").isNotNull(), F.col("customer")).alias("client"),
-        F.coalesce(F.col("customer_key"), F.lit(star.UNKNOWN_KEY)).cast("long").alias("customer_key"),
-        "client_country",
-        F.col("order_date").alias("order_date_text"),
-        unreadable_date("order_date").alias("bad_order_date"),
-        parse_timestamp_lenient("order_date").alias("order_ts"),
-        parse_timestamp_lenient("shipped_date").alias("shipped_date"))
-    return materialize(out)
-
-
-def _order_date() -> Column:
-    return (F.when(F.col("bad_order_date"),
-                   F.raise_error(F.concat(F.lit("unreadable order date: '"), F.col("order_date_text"),
-                                          F.lit("'"))))
-            .otherwise(F.col("order_ts")))
+    """The order side of every sold line (:func:`salesmart.plans.star.order_side`),
+    computed once per run and stored, so micro-batches only read it."""
+    return materialize(star.order_side(orders, customers))
 
 
 def _sold(stream: DataFrame, order_side: DataFrame) -> DataFrame:
@@ -77,7 +54,8 @@ def _sold(stream: DataFrame, order_side: DataFrame) -> DataFrame:
     priced = distinct.withColumn(
         "sales_amount",
         (F.col("quantity") * clean_currency("unit_price")).cast("decimal(19,4)"))
-    return priced.join(order_side, "order_id", "inner").withColumn("order_date", _order_date())
+    return priced.join(order_side, "order_id", "inner") \
+        .withColumn("order_date", star.checked_order_date())
 
 
 # ----------------------------------------------------------------- facts
@@ -121,7 +99,8 @@ def stream_fact_sales(spark: SparkSession, stream: DataFrame, orders: DataFrame,
         facts = (lines.join(order_side, "order_id", "inner")
                  .join(keys.select("product_name", "product_key"),
                        F.col("product").eqNullSafe(F.col("product_name")), "left")
-                 .select("line_id", "order_id", _order_date().alias("order_date"), "shipped_date",
+                 .select("line_id", "order_id", star.checked_order_date().alias("order_date"),
+                         "shipped_date",
                          "quantity", (F.col("quantity") * clean_currency("unit_price"))
                          .cast("decimal(19,4)").alias("sales_amount"),
                          F.coalesce("product_key", F.lit(star.UNKNOWN_KEY)).alias("product_key"),
