@@ -29,13 +29,37 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+               max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` (compressed).
+
+    The widest shuffle here carries the distinct order lines (a narrow
+    projection, about the size of the input's line columns), so shuffle
+    partitions are sized for ``target_partition_bytes`` each after
+    decompression (about 3x); adaptive execution then coalesces small
+    partitions and splits skewed join partitions at that advisory size.  The
+    cap keeps the shuffle's map-status bookkeeping bounded; near 100 TB it
+    applies, and larger partitions spill through Spark's external sort.
+    """
+    expanded = input_bytes * 3
+    partitions = max(8, min(max_partitions, -(-expanded // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "salesmart",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None,
+                  **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    ``conf`` entries override the defaults; keys use underscores for dots
-    only when passed through ``extra``-style dicts, so pass real keys via
-    ``**{"spark.x": "y"}``.
+    ``input_bytes`` (the size of the exports) sizes shuffles and scans with
+    :func:`scale_conf`; ``shuffle_partitions`` and ``conf`` (pass real keys
+    as ``**{"spark.x": "y"}``) override the defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -45,6 +69,8 @@ def build_session(master: str | None = None, app_name: str = "salesmart",
     if master and master.startswith("local"):
         # local mode runs every task inside the driver JVM
         settings.setdefault("spark.driver.memory", "8g")
+    if input_bytes is not None:
+        settings.update(scale_conf(input_bytes))
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
