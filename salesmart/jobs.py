@@ -27,15 +27,18 @@ SLICE_SELECTION = {"year": 2024, "month": "March", "country": "France"}
 DASHBOARD_SELECTION = {"year": 2025, "month": None, "country": "Germany"}
 
 
-def _exports(spark: SparkSession, folder: str) -> Exports:
-    return Exports.from_folder(spark, folder)
+def _exports(spark: SparkSession, folder: str, with_staff: bool = False) -> Exports:
+    return Exports.from_folder(spark, folder, with_staff=with_staff)
 
 
 def _sales(spark: SparkSession, folder: str, with_staff: bool = False,
            keyed: bool = False) -> DataFrame:
-    e = _exports(spark, folder)
-    return star.sales_lines(e.order_lines, e.order_headers, e.customer_accounts,
-                            e.product_catalog, e.staff if with_staff else None, keyed=keyed)
+    def read(name: str) -> DataFrame:
+        return read_export(spark, folder, name)
+
+    return star.sales_lines(read("order_lines"), read("order_headers"), read("customer_accounts"),
+                            read("product_catalog"), read("staff") if with_staff else None,
+                            keyed=keyed)
 
 
 def _view(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +186,7 @@ def top_categories_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_customers(spark: SparkSession, folder: str) -> DataFrame:
-    e = _exports(spark, folder)
+    e = Exports.from_folder(spark, folder, with_staff=False)
     sales = star.sales_lines(e.order_lines, e.order_headers, e.customer_accounts, e.product_catalog,
                              keyed=False)
     return dash.unmatched_customers(e.order_headers, e.customer_accounts, sales)
@@ -194,7 +197,7 @@ def sales_by(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_domains(spark: SparkSession, folder: str) -> DataFrame:
-    e = _exports(spark, folder)
+    e = _exports(spark, folder, with_staff=True)
     return dash.report_domains(e.customer_accounts, e.product_catalog, e.staff)
 
 
@@ -245,7 +248,7 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_audit(spark: SparkSession, folder: str) -> DataFrame:
-    e = _exports(spark, folder)
+    e = _exports(spark, folder, with_staff=True)
     return audit.match_audit(e.order_lines, e.order_headers, e.customer_accounts,
                              e.product_catalog, e.staff)
 
