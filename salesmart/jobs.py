@@ -323,3 +323,13 @@ def streaming_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
                                            e.customer_accounts, root, f"{root}/_checkpoint")
     query.awaitTermination()
     return streaming.read_revenue_trend(spark, root)
+
+
+# ---------------------------------------------------------- finance views
+
+def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return dash.monthly_kpis(_view(spark, folder))
+
+
+def clerk_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return dash.clerk_performance(_sales(spark, folder, with_staff=True))

@@ -677,3 +677,57 @@ WITH m AS (
 SELECT dimension, member,
        CAST(row_number() OVER (PARTITION BY dimension ORDER BY member) AS INTEGER) AS position FROM m
 """
+
+
+# ----------------------------------------------------------- finance views
+
+def monthly_kpis(view: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD,
+                 tax_rate: Decimal = TAX_RATE) -> DataFrame:
+    """The four headline KPIs per calendar year and month (not pooled across years).
+
+    Orders are totalled first (an order's lines share its date), then
+    grouped by month; sales with no order date are left out.
+    """
+    orders = (view.where(F.col("order_date").isNotNull())
+              .groupBy("order_id", "year", F.month("order_date").alias("month_number"))
+              .agg(F.sum("sales_amount").cast(TOTAL_TYPE).alias("total")))
+    return (orders.groupBy("year", "month_number")
+            .agg(*_kpi_aggregates(F.col("total"), threshold, tax_rate))
+            .select("year", F.col("month_number").cast("int").alias("month_number"),
+                    "total_revenue", "high_value_orders", "estimated_tax", "total_orders"))
+
+
+def clerk_performance(sales: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """Revenue, orders and high-value orders per clerk, unresolved clerks as one row.
+
+    ``sales`` is :func:`salesmart.plans.star.sales_lines` output resolved
+    with staff; orders whose clerk text matches no staff name are grouped
+    under employee_key -1 with a null name.
+    """
+    orders = sales.groupBy("order_id", "employee_key", "employee_name").agg(
+        F.sum("sales_amount").cast(TOTAL_TYPE).alias("total"))
+    return orders.groupBy("employee_key", "employee_name").agg(
+        F.sum("total").cast(TOTAL_TYPE).alias("revenue"),
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.count_if(F.col("total") >= F.lit(threshold)).cast("long").alias("high_value_orders"))
+
+
+MONTHLY_KPIS_SQL = SALES_CTE + f"""
+, totals AS (SELECT order_id, year, month(order_date) AS month_number, sum(sales_amount) AS total
+             FROM sales WHERE order_date IS NOT NULL GROUP BY order_id, year, month(order_date))
+SELECT year, CAST(month_number AS INTEGER) AS month_number, {_KPI_SELECT}
+FROM totals GROUP BY year, month_number
+"""
+
+CLERK_PERFORMANCE_SQL = SALES_CTE + """
+, emp AS (SELECT concat_ws(' ', first_name, last_name) AS employee_name, min(employee_id) AS employee_key
+          FROM staff GROUP BY 1),
+o AS (SELECT s.order_id, CAST(coalesce(e.employee_key, -1) AS BIGINT) AS employee_key, e.employee_name,
+             sum(s.sales_amount) AS total
+      FROM sales s LEFT JOIN emp e ON s.employee = e.employee_name
+      GROUP BY s.order_id, coalesce(e.employee_key, -1), e.employee_name)
+SELECT employee_key, employee_name, CAST(sum(total) AS DECIMAL(38,4)) AS revenue,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE total >= 500) AS BIGINT) AS high_value_orders
+FROM o GROUP BY employee_key, employee_name
+"""

@@ -57,13 +57,15 @@ CASES = {
     "star_etl": (jobs.star_etl, star.FACT_SALES_SQL),
     "reassign_countries": (jobs.reassign_countries, augment.REASSIGN_COUNTRIES_SQL),
     "csv_round_trip": (jobs.csv_round_trip, "SELECT * FROM order_headers"),
+    "monthly_kpis": (jobs.monthly_kpis, sales.MONTHLY_KPIS_SQL),
+    "clerk_performance": (jobs.clerk_performance, sales.CLERK_PERFORMANCE_SQL),
 }
 
 # The odd copy holds nulls, repeated rows and repeated keys; the jobs that
 # de-duplicate, look up names and rank are run on it too.
 ODD_CASES = ["dim_product", "fact_sales", "sales_kpis", "top_clients", "kpi_cube", "dashboard",
              "filter_domains", "product_report", "match_audit", "unmatched_customers", "sales_by",
-             "csv_round_trip"]
+             "csv_round_trip", "clerk_performance"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
