@@ -73,10 +73,13 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 
     # At most 1/hot_share keys, so a table of bounded size: each hot key with
     # its reference row, if it has one.
-    hot_set = hot.select(F.col(left_key).alias("_sm_hk")).distinct()
-    hot_right = right.select(F.col(right_key).alias("_sm_rk"), F.lit(True).alias("_sm_hm"),
-                             *[F.col(c).alias(f"_sm_h_{c}") for c in value_cols])
-    hot_table = (hot_set.join(hot_right, _eq(hot_set["_sm_hk"], hot_right["_sm_rk"], null_safe), "left")
+    hot_set = F.broadcast(hot.select(F.col(left_key).alias("_sm_hk")).distinct())
+    # The reference rows of hot keys, picked out map-side (no shuffle of right).
+    hot_right = (right.join(hot_set, _eq(right[right_key], hot_set["_sm_hk"], null_safe), "left_semi")
+                 .select(F.col(right_key).alias("_sm_rk"), F.lit(True).alias("_sm_hm"),
+                         *[F.col(c).alias(f"_sm_h_{c}") for c in value_cols]))
+    hot_table = (hot_set.join(F.broadcast(hot_right),
+                              _eq(hot_set["_sm_hk"], hot_right["_sm_rk"], null_safe), "left")
                  .drop("_sm_rk").withColumn("_sm_hot", F.lit(True)))
     hot_table = F.broadcast(hot_table)
     flagged = (left.join(hot_table, _eq(left[left_key], hot_table["_sm_hk"], null_safe), "left")
