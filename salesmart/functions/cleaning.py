@@ -231,6 +231,29 @@ def checked_timestamp(raw: Column | str, what: str = "date") -> Column:
         ts.alias("ts"), ((unicode_trim(raw) != "") & ts.isNull()).alias("bad")))
 
 
+def cast_timestamps(df, strict: Sequence[str] = ("order_date",),
+                    lenient: Sequence[str] = ("shipped_date",)):
+    """Re-type date columns read back from a store as zone-less timestamps.
+
+    Text columns are parsed (``strict`` ones fail on unreadable text,
+    ``lenient`` ones give null); timestamp columns are cast to
+    ``timestamp_ntz``, which keeps an NTZ value as it is.
+    """
+    from pyspark.sql.types import StringType
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = df
+    for name in list(strict) + list(lenient):
+        if name not in types:
+            continue
+        if isinstance(types[name], StringType):
+            expr = (parse_timestamp_strict(name, what=name.replace("_", " ")) if name in strict
+                    else parse_timestamp_lenient(name))
+        else:
+            expr = F.col(name).cast("timestamp_ntz")
+        out = out.withColumn(name, expr)
+    return out
+
+
 def month_name(c: Column | str) -> Column:
     """Full English month name, like 'January'."""
     return F.date_format(_col(c), "MMMM")

@@ -53,10 +53,11 @@ def sales_view_from_star(fact: DataFrame, products: DataFrame, customers: DataFr
     """The wide view over stored warehouse tables (fact joined to both dimensions).
 
     A fact whose product key has no dimension row gets category 'Unknown';
-    one whose customer key has none gets null client and country.
+    one whose customer key has none gets null client and country.  Dates
+    stored as text are parsed first (strict order date, lenient ship date).
     """
-    from salesmart.functions.cleaning import month_name
-    f = fact.alias("f")
+    from salesmart.functions.cleaning import cast_timestamps, month_name
+    f = cast_timestamps(fact).alias("f")
     view = (f.join(products.alias("p"), F.col("f.product_key") == F.col("p.product_key"), "left")
             .join(customers.alias("c"), F.col("f.customer_key") == F.col("c.customer_key"), "left"))
     return view.select(

@@ -49,3 +49,12 @@ def test_strict_date_fails_on_present_junk(spark):
 def test_trim_headers(spark):
     df = spark.createDataFrame([(1, "a")], "`Order ID` long, ` Customer ` string")
     assert trim_headers(df).columns == ["Order ID", "Customer"]
+
+
+def test_cast_timestamps_reads_text_dates(spark):
+    from salesmart.functions.cleaning import cast_timestamps
+    df = spark.createDataFrame([("2/3/2024", "soon"), ("2024-03-10 02:30:00", "1/5/2024")],
+                               "order_date string, shipped_date string")
+    rows = cast_timestamps(df).collect()
+    assert rows[0].order_date == dt.datetime(2024, 2, 3) and rows[0].shipped_date is None
+    assert rows[1].shipped_date == dt.datetime(2024, 1, 5)
