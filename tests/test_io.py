@@ -60,3 +60,10 @@ def test_jdbc_round_trip_keeps_wall_clock(spark, scratch):
     again = etl.jdbc_warehouse_load(spark, desk, url)
     assert again.count() == 7
     assert dt.datetime(2024, 2, 3, 9, 30) in {r.order_date for r in back.collect()}
+
+
+def test_command_line_writes_a_job_result(spark, small, scratch):
+    from salesmart.__main__ import main
+    out = os.path.join(scratch, "kpis")
+    assert main(["sales_kpis", small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 1
