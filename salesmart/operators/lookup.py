@@ -8,10 +8,13 @@ have such keys: one product is on about a tenth of all lines.
 :func:`lookup` handles hot keys in a single pass over the large side.
 Keys that hold at least ``hot_share`` of its rows are *hot*; there can be at
 most ``1 / hot_share`` of them, so their reference rows form a table of
-bounded size that is broadcast and matched map-side.  The shuffle join still
-runs for every row, but a hot row's shuffle key carries a salt (1..S, from a
-hash of the row) that no reference row has, so hot rows spread over S
-partitions and never meet the reference side there.  Cold rows carry salt 0
+bounded size that is broadcast and matched map-side.  By default the share
+is the smaller of 0.1% and one shuffle partition's fair share (1/P), so no
+cold key outweighs an average partition and at most max(1,000, P) keys are
+broadcast.  The shuffle join still runs for every row, but a hot row's
+shuffle key carries a salt (1..S, from a hash of the row; S = P by default)
+that no reference row has, so hot rows spread over all partitions and never
+meet the reference side there.  Cold rows carry salt 0
 and meet their reference row normally.  No side is read twice and the
 reference table is never replicated.
 """
@@ -24,10 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 1e-3
-DEFAULT_SALT_BUCKETS = 512
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
+def _shuffle_partitions(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def default_hot_share(df: DataFrame) -> float:
+    """min(0.1%, 1/P) for the session's P shuffle partitions."""
+    return min(DEFAULT_HOT_SHARE, 1.0 / _shuffle_partitions(df))
+
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None,
              count_col: str | None = None) -> DataFrame:
     """Key values holding at least ``share`` of the rows (at most ``1/share``).
 
@@ -36,6 +47,7 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
     The total is a scalar subquery: Spark runs it once, ahead of the query
     that uses it.
     """
+    share = default_hot_share(df) if share is None else share
     if count_col is None:
         counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_sm_rows"))
     else:
@@ -50,9 +62,9 @@ def _eq(left: Column, right: Column, null_safe: bool) -> Column:
 
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
            how: str = "left", hot: DataFrame | None = None,
-           hot_share: float = DEFAULT_HOT_SHARE, null_safe: bool = True,
+           hot_share: float | None = None, null_safe: bool = True,
            spread_by: Sequence[str] | None = None,
-           salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+           salt_buckets: int | None = None) -> DataFrame:
     """Join ``left`` to ``right`` (unique on ``right_key``) by key equality.
 
     ``how`` is ``'left'`` or ``'inner'``.  ``hot`` may pass precomputed hot
@@ -66,13 +78,15 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         raise ValueError("lookup supports 'left' and 'inner' joins")
     if hot is None:
         hot = hot_keys(left, left_key, hot_share)
+    if salt_buckets is None:
+        salt_buckets = _shuffle_partitions(left)
     value_cols = [c for c in right.columns if c != right_key]
     clash = set(value_cols) & set(left.columns)
     if clash:
         raise ValueError(f"right columns clash with left columns: {sorted(clash)}")
 
-    # At most 1/hot_share keys, so a table of bounded size: each hot key with
-    # its reference row, if it has one.
+    # At most 1/hot_share keys (max(1,000, P) by default), so a table of
+    # bounded size: each hot key with its reference row, if it has one.
     hot_set = F.broadcast(hot.select(F.col(left_key).alias("_sm_hk")).distinct())
     # The reference rows of hot keys, picked out map-side (no shuffle of right).
     hot_right = (right.join(hot_set, _eq(right[right_key], hot_set["_sm_hk"], null_safe), "left_semi")
