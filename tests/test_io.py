@@ -67,3 +67,18 @@ def test_command_line_writes_a_job_result(spark, small, scratch):
     out = os.path.join(scratch, "kpis")
     assert main(["sales_kpis", small, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_audited_load_commits_and_failed_check_does_not(spark, scratch):
+    from salesmart.sources.warehouse import write_load
+    desk = edge.exports(spark)
+    first, _ = etl.star_etl(spark, desk, scratch, verify=True)
+    assert current_load(spark, scratch) == first
+
+    def refuse(load_id):
+        raise etl.LoadCheckFailed("made up for the test")
+
+    tables = etl.star_tables(desk)
+    with pytest.raises(etl.LoadCheckFailed):
+        write_load(spark, scratch, tables, before_commit=refuse)
+    assert current_load(spark, scratch) == first
