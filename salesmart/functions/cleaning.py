@@ -208,29 +208,18 @@ def parse_timestamp_strict(c: Column | str, forms: Sequence[str] | None = None,
                            what: str = "date") -> Column:
     """Like :func:`parse_timestamp_lenient`, but present text that fits no form
     fails the query.  Null or blank text gives null."""
+    name = _column_sql(c) if forms is None else None
+    if name is not None:  # one expression from SQL text, parsed once per row
+        trimmed = f"btrim({name}, {_sql_string(WHITE_SPACE)})"
+        return F.expr(f"element_at(transform(array({_parse_sql(name)}), ts -> CASE WHEN {trimmed} != '' AND ts IS NULL "
+                      f"THEN raise_error(concat({_sql_string(f'unreadable {what}: ')}, {name})) ELSE ts END), 1)")
     raw = _col(c)
     return let(parse_timestamp_lenient(c, forms), lambda ts: (
         F.when((unicode_trim(raw) != "") & ts.isNull(),
-               F.raise_error(F.concat(F.lit(f"unreadable {what}: '"), raw, F.lit("'"))))
+               F.raise_error(F.concat(F.lit(f"unreadable {what}: "), raw)))
         .otherwise(ts)))
 
 
-def checked_timestamp(raw: Column | str, what: str = "date") -> Column:
-    """A struct (ts, bad): the lenient parse and whether present text failed it.
-
-    Lets a caller parse once and decide later, after a join, whether the
-    failure matters.
-    """
-    name = _column_sql(raw)
-    if name is not None:
-        trimmed = f"btrim({name}, {_sql_string(WHITE_SPACE)})"
-        return F.expr(f"element_at(transform(array({_parse_sql(name)}), ts -> "
-                      f"named_struct('ts', ts, 'bad', {trimmed} != '' AND ts IS NULL)), 1)")
-    raw = _col(raw)
-    return let(parse_timestamp_lenient(raw), lambda ts: F.struct(
-        ts.alias("ts"), ((unicode_trim(raw) != "") & ts.isNull()).alias("bad")))
-
-
 def cast_timestamps(df, strict: Sequence[str] = ("order_date",),
                     lenient: Sequence[str] = ("shipped_date",)):
     """Re-type date columns read back from a store as zone-less timestamps.

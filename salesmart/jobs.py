@@ -31,18 +31,20 @@ def _exports(spark: SparkSession, folder: str, with_staff: bool = False) -> Expo
     return Exports.from_folder(spark, folder, with_staff=with_staff)
 
 
-def _sales(spark: SparkSession, folder: str, with_staff: bool = False,
-           keyed: bool = False) -> DataFrame:
+def _sales(spark: SparkSession, folder: str, with_staff: bool = False, keyed: bool = False,
+           clients: bool = True, categories: bool = True) -> DataFrame:
+    """The sold lines; ``clients`` and ``categories`` say which lookups the job needs."""
     def read(name: str) -> DataFrame:
         return read_export(spark, folder, name)
 
-    return star.sales_lines(read("order_lines"), read("order_headers"), read("customer_accounts"),
-                            read("product_catalog"), read("staff") if with_staff else None,
-                            keyed=keyed)
+    return star.sales_lines(read("order_lines"), read("order_headers"),
+                            read("customer_accounts") if clients else None,
+                            read("product_catalog") if categories else None,
+                            read("staff") if with_staff else None, keyed=keyed)
 
 
-def _view(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.sales_view(_sales(spark, folder))
+def _view(spark: SparkSession, folder: str, clients: bool = True, categories: bool = True) -> DataFrame:
+    return dash.sales_view(_sales(spark, folder, clients=clients, categories=categories))
 
 
 # ------------------------------------------------------------- warehouse
@@ -106,59 +108,59 @@ def slice_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.order_totals(_view(spark, folder))
+    return dash.order_totals(_view(spark, folder, clients=False, categories=False))
 
 
 def high_value_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.high_value_orders(_view(spark, folder))
+    return dash.high_value_orders(_view(spark, folder, clients=False, categories=False))
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.sales_kpis(_view(spark, folder))
+    return dash.sales_kpis(_view(spark, folder, clients=False, categories=False))
 
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.revenue_trend(_view(spark, folder))
+    return dash.revenue_trend(_view(spark, folder, clients=False, categories=False))
 
 
 def revenue_by_client(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.revenue_by_client(_view(spark, folder))
+    return dash.revenue_by_client(_view(spark, folder, categories=False))
 
 
 def top_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.top_clients(_view(spark, folder))
+    return dash.top_clients(_view(spark, folder, categories=False))
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.revenue_by_category(_view(spark, folder))
+    return dash.revenue_by_category(_view(spark, folder, clients=False))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.top_categories(_view(spark, folder))
+    return dash.top_categories(_view(spark, folder, clients=False))
 
 
 def revenue_by_month_name(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.revenue_by_month_name(_view(spark, folder))
+    return dash.revenue_by_month_name(_view(spark, folder, clients=False, categories=False))
 
 
 def distinct_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.distinct_shipments(_view(spark, folder))
+    return dash.distinct_shipments(_view(spark, folder, clients=False, categories=False))
 
 
 def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.delivery_status(_view(spark, folder))
+    return dash.delivery_status(_view(spark, folder, clients=False, categories=False))
 
 
 def delivery_status_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.delivery_status_by_year(_view(spark, folder))
+    return dash.delivery_status_by_year(_view(spark, folder, clients=False, categories=False))
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.filter_domains(_view(spark, folder))
+    return dash.filter_domains(_view(spark, folder, categories=False))
 
 
 def kpi_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.kpi_labels(_view(spark, folder))
+    return dash.kpi_labels(_view(spark, folder, clients=False, categories=False))
 
 
 def dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,25 +172,24 @@ def dashboard_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.kpi_cube(_view(spark, folder))
+    return dash.kpi_cube(_view(spark, folder, categories=False))
 
 
 def revenue_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.revenue_trend_by_country(_view(spark, folder))
+    return dash.revenue_trend_by_country(_view(spark, folder, categories=False))
 
 
 def top_clients_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.top_clients_by_country(_view(spark, folder))
+    return dash.top_clients_by_country(_view(spark, folder, categories=False))
 
 
 def top_categories_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.top_categories_by_year(_view(spark, folder))
+    return dash.top_categories_by_year(_view(spark, folder, clients=False))
 
 
 def unmatched_customers(spark: SparkSession, folder: str) -> DataFrame:
     e = Exports.from_folder(spark, folder, with_staff=False)
-    sales = star.sales_lines(e.order_lines, e.order_headers, e.customer_accounts, e.product_catalog,
-                             keyed=False)
+    sales = star.sales_lines(e.order_lines, e.order_headers, e.customer_accounts, None)
     return dash.unmatched_customers(e.order_headers, e.customer_accounts, sales)
 
 
@@ -204,29 +205,29 @@ def report_domains(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- products
 
 def product_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return prod.product_lines(_sales(spark, folder))
+    return prod.product_lines(_sales(spark, folder, clients=False))
 
 
 def product_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return prod.product_matrix(prod.product_lines(_sales(spark, folder)))
+    return prod.product_matrix(prod.product_lines(_sales(spark, folder, clients=False)))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return prod.top_products(prod.product_matrix(prod.product_lines(_sales(spark, folder))))
+    return prod.top_products(prod.product_matrix(prod.product_lines(_sales(spark, folder, clients=False))))
 
 
 def revenue_intensity(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = prod.product_matrix(prod.product_lines(_sales(spark, folder)))
+    matrix = prod.product_matrix(prod.product_lines(_sales(spark, folder, clients=False)))
     return prod.revenue_intensity(materialize(matrix))
 
 
 def product_report(spark: SparkSession, folder: str) -> DataFrame:
-    return prod.product_report(prod.product_lines(_sales(spark, folder)))
+    return prod.product_report(prod.product_lines(_sales(spark, folder, clients=False)))
 
 
 def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
     # k-means passes over its input several times: compute the matrix once.
-    matrix = materialize(prod.product_matrix(prod.product_lines(_sales(spark, folder))))
+    matrix = materialize(prod.product_matrix(prod.product_lines(_sales(spark, folder, clients=False))))
     return prod.product_clusters(matrix)
 
 
@@ -328,8 +329,17 @@ def streaming_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------- finance views
 
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.monthly_kpis(_view(spark, folder))
+    return dash.monthly_kpis(_view(spark, folder, clients=False, categories=False))
 
 
 def clerk_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.clerk_performance(_sales(spark, folder, with_staff=True))
+    return dash.clerk_performance(_sales(spark, folder, with_staff=True, clients=False, categories=False))
+
+
+def revenue_by_ship_country(spark: SparkSession, folder: str) -> DataFrame:
+    return dash.revenue_by_ship_country(_sales(spark, folder, categories=False))
+
+
+def product_first_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return star.product_first_sale(read_export(spark, folder, "order_lines"),
+                                   read_export(spark, folder, "order_headers"))

@@ -206,6 +206,23 @@ def delivery_status_by_year(view: DataFrame) -> DataFrame:
     return _delivery_rows(counts, ["year"])
 
 
+def revenue_by_ship_country(sales: DataFrame) -> DataFrame:
+    """Revenue by where the goods went, next to revenue by the customer's own country.
+
+    Sales without either country are left out of that column, so neither adds up to all revenue.
+    """
+    # Each sale counts once in each role; both roles share one aggregate.
+    roles = sales.select("sales_amount", F.explode(F.array(
+        F.struct(F.col("ship_country").alias("country"), F.lit(True).alias("ship")),
+        F.struct(F.col("client_country").alias("country"), F.lit(False).alias("ship")))).alias("role"))
+
+    def revenue(ship: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("role.ship") == ship, F.col("sales_amount"))), F.lit(0)).cast(TOTAL_TYPE)
+
+    return roles.where("role.country IS NOT NULL").groupBy("role.country").agg(
+        revenue(True).alias("ship_revenue"), revenue(False).alias("customer_revenue"))
+
+
 # ----------------------------------------------------------- filter choices
 
 def filter_domains(view: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.cleaning import (checked_timestamp, clean_currency, month_name,
+from salesmart.functions.cleaning import (clean_currency, month_name,
                                           parse_timestamp_lenient, parse_timestamp_strict)
 from salesmart.operators.lookup import hot_keys, lookup
 from salesmart.operators.numbering import number_rows
@@ -180,56 +180,55 @@ def parse_order_dates(orders: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ the fact load
 
-def order_side(orders: DataFrame, customers: DataFrame,
+def order_side(orders: DataFrame, customers: DataFrame | None,
                staff: DataFrame | None = None) -> DataFrame:
     """One row per order with everything a sold line takes from its order.
 
     Columns: order_id, customer (the header's text), client, customer_key,
-    client_country, employee_key, employee_name, order_date_text, _order
-    (struct of the parsed order date ``ts`` and ``bad``, true where present
-    text did not read), shipped_date.  The customer (and clerk) lookups run
-    on the raw rows; repeated headers are then removed and dates parsed once
-    per order.  Whether an unreadable order date fails the query is left to
-    :func:`checked_order_date`, applied to orders that have lines.
+    client_country, employee_key, employee_name, order_date, shipped_date,
+    ship_country.
+    A present order date that cannot be read fails the query, whether or not
+    the order has lines.  The customer (and clerk) lookups run on the raw
+    rows; repeated headers are then removed and dates parsed once per order.
+    Without ``customers`` nothing is looked up and the client's columns are null.
     """
-    heads = orders.select("order_id", "customer", "employee", "order_date", "shipped_date")
-    with_customer = lookup(heads, customer_lookup(customers), "customer", "company", how="left",
-                           spread_by=["order_id"])
+    joined = orders.select("order_id", "customer", "employee", "order_date", "shipped_date", "ship_country")
+    if customers is not None:
+        joined = lookup(joined, customer_lookup(customers), "customer", "company", how="left",
+                        spread_by=["order_id"])
     if staff is not None:
-        with_customer = lookup(with_customer, employee_lookup(staff), "employee", "employee_name",
-                               how="left", null_safe=False, spread_by=["order_id"])
-    distinct = with_customer.distinct()
+        joined = lookup(joined, employee_lookup(staff), "employee", "employee_name",
+                        how="left", null_safe=False, spread_by=["order_id"])
+    distinct = joined.distinct()
+    nothing = F.lit(None).cast("string")
     return distinct.select(
         "order_id", "customer",
-        F.when(F.col("customer_key").isNotNull(), F.col("customer")).alias("client"),
-        F.coalesce(F.col("customer_key"), F.lit(UNKNOWN_KEY)).cast("long").alias("customer_key"),
-        "client_country",
+        (F.when(F.col("customer_key").isNotNull(), F.col("customer")) if customers is not None
+         else nothing).alias("client"),
+        (F.coalesce(F.col("customer_key"), F.lit(UNKNOWN_KEY)) if customers is not None
+         else F.lit(None)).cast("long").alias("customer_key"),
+        F.col("client_country") if customers is not None else nothing.alias("client_country"),
         (F.coalesce(F.col("employee_key"), F.lit(UNKNOWN_KEY)).cast("long") if staff is not None
          else F.lit(UNKNOWN_KEY).cast("long")).alias("employee_key"),
         (F.when(F.col("employee_key").isNotNull(), F.col("employee")) if staff is not None
-         else F.lit(None).cast("string")).alias("employee_name"),
-        F.col("order_date").alias("order_date_text"),
-        checked_timestamp("order_date").alias("_order"),
-        parse_timestamp_lenient("shipped_date").alias("shipped_date"))
-
-
-def checked_order_date():
-    """The parsed order date of an :func:`order_side` row; fails where it did not read."""
-    return (F.when(F.col("_order.bad"),
-                   F.raise_error(F.concat(F.lit("unreadable order date: '"),
-                                          F.col("order_date_text"), F.lit("'"))))
-            .otherwise(F.col("_order.ts")))
+         else nothing).alias("employee_name"),
+        parse_timestamp_strict("order_date", what="order date").alias("order_date"),
+        parse_timestamp_lenient("shipped_date").alias("shipped_date"),
+        "ship_country")
 
 
-def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
-                catalog: DataFrame, staff: DataFrame | None = None,
+def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame | None,
+                catalog: DataFrame | None, staff: DataFrame | None = None,
                 products: DataFrame | None = None, keyed: bool = True) -> DataFrame:
     """Every sold line (distinct, with an order) with all keys and attributes.
 
     Columns: line_id, order_id, order_date, shipped_date, quantity,
     sales_amount, product_key, product, category, customer (the header's
     text), customer_key, client, client_country, employee_key,
-    employee_name, year, month.
+    employee_name, ship_country, year, month.
+
+    Pass only the reference tables that the caller's columns need: without
+    ``customers`` or ``catalog`` their columns are null and no lookup runs.
 
     Plan: lines are de-duplicated (map-side combine first), priced, and
     looked up in the product keys; orders are looked up in the customer
@@ -244,7 +243,11 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     ``product_key`` is null.  The dashboard needs no more than that.
     """
     priced = sold_lines(lines)
-    if keyed:
+    if catalog is None and products is None:
+        keyed = False
+        with_products = priced.select("*", F.lit(None).cast("long").alias("product_key"),
+                                      F.lit(None).cast("string").alias("category"))
+    elif keyed:
         keys = products if products is not None else product_keys(lines, catalog)
         hot_products = hot_keys(keys.select(F.col("product_name").alias("product"), "line_count"),
                                 "product", count_col="line_count")
@@ -255,32 +258,31 @@ def sales_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame,
         product_side = cats.select(
             "product_name", F.lit(None).cast("long").alias("product_key"),
             F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)).alias("category"))
-    with_products = lookup(priced, product_side, "product", "product_name", how="left",
-                           hot=hot_products, spread_by=["line_id"])
-    if not keyed:
-        # Every sold product has a dimension row, so an unmatched name is 'General'.
-        with_products = with_products.withColumn(
-            "category", F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)))
+    if catalog is not None or products is not None:
+        with_products = lookup(priced, product_side, "product", "product_name", how="left",
+                               hot=hot_products, spread_by=["line_id"])
+        if not keyed:
+            # Every sold product has a dimension row, so an unmatched name is 'General'.
+            with_products = with_products.withColumn(
+                "category", F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)))
 
     orders_out = order_side(orders, customers, staff)
 
     # Order ids are not hot (a few lines per order); adaptive execution
     # still splits any oversized partition of this join at run time.
     joined = with_products.join(orders_out, "order_id", "inner")
-    order_date = checked_order_date()
     return joined.select(
         "line_id", "order_id",
-        order_date.alias("order_date"),
+        "order_date",
         "shipped_date", "quantity", "sales_amount",
         (F.coalesce(F.col("product_key"), F.lit(UNKNOWN_KEY)).cast("long") if keyed
          else F.col("product_key")).alias("product_key"),
         "product",
-        F.coalesce(F.col("category"), F.lit("Unknown")).alias("category"),
+        (F.coalesce(F.col("category"), F.lit("Unknown")) if catalog is not None or products is not None
+         else F.col("category")).alias("category"),
         "customer", "customer_key", "client", "client_country", "employee_key", "employee_name",
-        # Year and month come from the parsed value directly, so a filter on
-        # them (pushed down to the scan) parses each date once.
-        F.year("_order.ts").alias("year"),
-        month_name(F.col("_order.ts")).alias("month"))
+        "ship_country",
+        F.year("order_date").alias("year"), month_name("order_date").alias("month"))
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
@@ -289,6 +291,17 @@ def fact_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     return sales_lines(lines, orders, customers, catalog, staff).select(*FACT_COLUMNS)
 
 
+def product_first_sale(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each sold product's first and last sale day and its number of orders.
+
+    An order without a date counts among the orders only.
+    """
+    sold = lines.where(F.col("product").isNotNull()).select("order_id", "product").distinct()
+    return sold.join(parse_order_dates(orders), "order_id").groupBy(F.col("product").alias("product_name")).agg(
+        F.min("order_date").cast("date").alias("first_sale"), F.max("order_date").cast("date").alias("last_sale"),
+        F.count(F.lit(1)).alias("orders"))
+
+
 # ------------------------------------------------------------ reference SQL
 #
 # The same rules written as plain SQL (DuckDB dialect) over the exports

@@ -10,14 +10,12 @@ parallelism comes from the number of files, one per written partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-# Stands in for a quoted empty field while reading, so that it is not taken
-# for the unquoted empty field that means null; it becomes '' again at once.
-_EMPTY_MARK = "\u0001"
-
 _COMMON = {
     "header": "true",
     "encoding": "UTF-8",
@@ -39,14 +37,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str,
              multi_line: bool = True) -> DataFrame:
     """Read a headed CSV folder with a declared schema (no type inference).
 
-    Empty unquoted fields are null; quoted empty fields are empty text.
+    Empty unquoted fields are null; quoted empty fields are empty text.  Header
+    names that differ from the schema's, in name or order, fail the read.
     """
+    # Stands in for a quoted empty field while reading, so that it is not taken
+    # for the unquoted empty field that means null; new each time, so no text is it.
+    mark = f"<empty {uuid.uuid4().hex}>"
     options = dict(_COMMON)
-    options["emptyValue"] = _EMPTY_MARK
+    options["emptyValue"] = mark
+    options["enforceSchema"] = "false"
     options["multiLine"] = "true" if multi_line else "false"
     options["mode"] = "FAILFAST"
     df = spark.read.options(**options).schema(schema).csv(path)
     return df.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in df.schema.fields])

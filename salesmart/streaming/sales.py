@@ -55,8 +55,7 @@ def _sold(stream: DataFrame, order_side: DataFrame) -> DataFrame:
     priced = distinct.withColumn(
         "sales_amount",
         (F.col("quantity") * clean_currency("unit_price")).cast("decimal(19,4)"))
-    return priced.join(order_side, "order_id", "inner") \
-        .withColumn("order_date", star.checked_order_date())
+    return priced.join(order_side, "order_id", "inner")
 
 
 # ----------------------------------------------------------------- facts
@@ -100,7 +99,7 @@ def stream_fact_sales(spark: SparkSession, stream: DataFrame, orders: DataFrame,
         facts = (lines.join(order_side, "order_id", "inner")
                  .join(keys.select("product_name", "product_key"),
                        F.col("product").eqNullSafe(F.col("product_name")), "left")
-                 .select("line_id", "order_id", star.checked_order_date().alias("order_date"),
+                 .select("line_id", "order_id", "order_date",
                          "shipped_date",
                          "quantity", (F.col("quantity") * clean_currency("unit_price"))
                          .cast("decimal(19,4)").alias("sales_amount"),

@@ -22,13 +22,13 @@ LINES = [
 ]
 
 ORDERS = [
-    # order_id, customer, employee, order_date, shipped_date
-    (1, "Acme", "Ann Lee", "01/15/2024", "1/20/2024"),
-    (2, "Borel", "Ann  Lee", "2/3/2024 09:30:00", None),
-    (3, "Acme", None, "2/3/2024", "soon"),
-    (4, "Ghost", "Bo Park", "12/31/2023", "01/02/2024"),
-    (5, "Borel", "Bo Park", "03/01/2025", "03/02/2025"),
-    (6, "Cedar", "Ann Lee", "02/29/2024", "03/01/2024"),
+    # order_id, customer, employee, order_date, shipped_date, ship_country
+    (1, "Acme", "Ann Lee", "01/15/2024", "1/20/2024", "Spain"),
+    (2, "Borel", "Ann  Lee", "2/3/2024 09:30:00", None, "Japan"),
+    (3, "Acme", None, "2/3/2024", "soon", None),
+    (4, "Ghost", "Bo Park", "12/31/2023", "01/02/2024", "France"),
+    (5, "Borel", "Bo Park", "03/01/2025", "03/02/2025", "Peru"),
+    (6, "Cedar", "Ann Lee", "02/29/2024", "03/01/2024", "Spain"),
 ]
 
 CUSTOMERS = [
@@ -61,7 +61,7 @@ def exports(spark) -> Exports:
             LINES, "line_id long, order_id long, product string, quantity int, unit_price string"),
         order_headers=spark.createDataFrame(
             ORDERS, "order_id long, customer string, employee string, order_date string, "
-                    "shipped_date string"),
+                    "shipped_date string, ship_country string"),
         customer_accounts=spark.createDataFrame(
             CUSTOMERS, "customer_id long, company string, country string, city string"),
         product_catalog=spark.createDataFrame(
