@@ -16,10 +16,10 @@ from salesmart.llm.near import near_duplicates
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.private import FORMS, personal_data
 from salesmart.llm.quality import OrdinalModel, fit_on_sample, grade_documents
+from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.shards import shuffle_into_shards
 from salesmart.llm.tables import read_table, whole_text
 from salesmart.llm.urls import judge_urls
-from salesmart.operators.materialize import materialize
 from salesmart.session import scratch_path
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -97,6 +97,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of what stays."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and verdict for each page's URL."""
     return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")

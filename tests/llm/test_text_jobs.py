@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm import bpe, exact, near, packing, private, quality, shards, simhash, urls
+from salesmart.llm import bpe, exact, near, packing, private, quality, repeats, shards, simhash, urls
 from salesmart.llm.components import connected_components
 from salesmart.session import scratch_path
 
@@ -294,3 +294,26 @@ def test_url_rules(spark):
         assert r.verdict == dict(rules).get(r.rule, "allow")
     with pytest.raises(ValueError):
         urls.UrlTrie(("com/", "allow") for _ in range(urls.MAX_RULES + 1))
+
+
+def test_repeated_passages_equal_a_plain_search(spark, none):
+    passage, rng = prose(9, 60).encode(), np.random.default_rng(2)
+    # Invented texts that share passages, overlap themselves or repeat one letter.
+    texts = [None, "", "short", prose(3, 50), "é" * 80, "x" * 3000, prose(3, 50) + " more", "y" * 99, "ab" * 120]
+    for _ in range(25):
+        a, b = sorted(rng.integers(0, len(passage), 2))
+        texts.append(prose(int(rng.integers(1000)), 30) + passage[a:b].decode() + prose(int(rng.integers(1000)), 20))
+    seen, want = set(), []
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        gone = np.zeros(len(data) + 1, dtype=bool)
+        for at in range(len(data) - 99):
+            if data[at:at + 100] in seen:
+                gone[at:at + 100] = True
+            seen.add(data[at:at + 100])
+        starts = int((gone & ~np.append(False, gone[:-1])).sum())
+        want.append((i, len(data), int(gone.sum()), starts, bytes(b for b, g in zip(data, gone) if not g)))
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, runs string")
+    got = [(*tuple(r)[:4], bytes(r.kept)) for r in repeats.remove_repeats(docs.repartition(3)).collect()]
+    assert sorted(got) == want
+    assert repeats.remove_repeats(none).count() == 0
