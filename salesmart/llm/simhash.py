@@ -81,25 +81,27 @@ def hex_digits(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
-def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          carried: Sequence[str] = ()) -> DataFrame:
     """One row per id and text: the id, ``text_hash`` and a fingerprint of 128 bits in ``fp0`` and ``fp1``.
 
     Equal texts have equal fingerprints.  Null, empty and blank texts have no
-    terms and fingerprint zero.  Rows that repeat an id with its text give one row.  Other
-    columns are left out.
+    terms and fingerprint zero.  Rows that repeat an id with its text give one row.  ``carried``
+    names short columns to keep; others are left out.
     """
-    split = docs.select(id_col, F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"),
+    keys = [id_col, *carried, "text_hash"]
+    split = docs.select(id_col, *carried, F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"),
                         words(lower_ascii(F.col(text_col))).alias("_words"))
     array = F.col("_words")
     pairs = F.arrays_zip(array.alias("a"), F.slice(array, 2, F.greatest(F.size(array), F.lit(1))).alias("b"))
     # The last word has no right neighbour; it is a term only where it is the first word too.
     pairs = F.slice(pairs, 1, F.greatest(F.size(array) - 1, F.lit(1)))
-    terms = split.select(id_col, "text_hash", F.explode_outer(pairs).alias("t")).select(
-        id_col, "text_hash",
+    terms = split.select(*keys, F.explode_outer(pairs).alias("t")).select(
+        *keys,
         F.when(F.col("t").isNotNull(), F.xxhash64("t.a", "t.b")).alias("h0"),
         F.when(F.col("t").isNotNull(), F.xxhash64(F.lit(1), "t.b", "t.a")).alias("h1"),
         (F.octet_length("t.a") + F.coalesce(F.octet_length("t.b"), F.lit(0))).alias("length"))
-    return fingerprints(terms, [id_col, "text_hash"], ["h0", "h1"], F.col("length"))
+    return fingerprints(terms, keys, ["h0", "h1"], F.col("length"))
 
 
 def differing_bits(a: str, b: str) -> Column:
