@@ -85,12 +85,16 @@ def fit(rated: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, n_grades
     weights = np.zeros(WIDTH, dtype=np.float32)
     if not len(rated):
         return OrdinalModel(weights, thresholds)
-    rows = np.repeat(np.arange(len(rated)), [len(found) for found, _ in rated])
-    columns, values = (np.concatenate([pair[i] for pair in rated]) for i in (0, 1))
-    used = np.nonzero(np.bincount(columns, minlength=WIDTH) >= min(least, len(rated)))[0]
-    at = np.searchsorted(used, columns)
-    kept = used[np.minimum(at, len(used) - 1)] == columns if len(used) else np.zeros(len(columns), bool)
-    rows, at, values = rows[kept], at[kept], values[kept]
+    count = np.zeros(WIDTH, dtype=np.int32)
+    for found, _ in rated:
+        count[found] += 1
+    common = count >= min(least, len(rated))
+    used = np.nonzero(common)[0]
+    place = np.cumsum(common, dtype=np.int32) - 1
+    kept = [common[found] for found, _ in rated]
+    rows = np.repeat(np.arange(len(rated), dtype=np.int32), [k.sum() for k in kept])
+    at = np.concatenate([place[found[k]] for (found, _), k in zip(rated, kept)])
+    values = np.concatenate([value[k] for (_, value), k in zip(rated, kept)]).astype(np.float32)
     share = np.bincount(grades, minlength=n_grades)
     importance = (1 / share[grades]) / (1 / share[grades]).sum()
 
@@ -130,14 +134,17 @@ def fit_on_sample(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, per_gr
                 .orderBy(F.xxhash64("_llm_id"), "_llm_id").limit(per_grade))
         sample = some if sample is None else sample.unionByName(some)
 
-    @F.pandas_udf("struct<found:array<long>,value:array<double>>")
+    @F.pandas_udf("struct<found:binary,value:binary>")
     def hashed(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([features(text) for text in texts], columns=["found", "value"])
+        return pd.DataFrame([(found.astype("<i4").tobytes(), value.astype("<f4").tobytes())
+                             for found, value in map(features, texts)], columns=["found", "value"])
 
-    # At most n_grades * per_grade ids.
+    # At most n_grades * per_grade ids; each document's features come packed, 8 bytes each.
     rated = docs.join(F.broadcast(sample), docs[id_col] == sample["_llm_id"]) \
-        .select("_llm_id", "grade", hashed(F.col(text_col)).alias("x")).toPandas().sort_values("_llm_id")
-    pairs = [(np.asarray(x["found"], dtype=np.int64), np.asarray(x["value"])) for x in rated["x"]]
+        .select("_llm_id", "grade", hashed(F.col(text_col)).alias("x")).select("_llm_id", "grade", "x.*") \
+        .toPandas().sort_values("_llm_id")
+    pairs = [(np.frombuffer(found, dtype="<i4"), np.frombuffer(value, dtype="<f4"))
+             for found, value in zip(rated["found"], rated["value"])]
     return fit(pairs, rated["grade"].to_numpy(dtype=np.int64), n_grades)
 
 
