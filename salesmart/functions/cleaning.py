@@ -2,8 +2,9 @@
 
 Prices arrive as text such as ``13.50 €``, ``1,234.50 €`` or `` 7.25 `` (with
 ASCII or no-break spaces around them).  Dates arrive in several desktop
-forms.  Every function here returns a ``Column`` so the work stays inside
-whole-stage code generation; none of them needs a Python UDF.
+forms.  Every function here returns a ``Column`` of built-in functions; none
+needs a Python UDF.  The date parse binds its value with a lambda function,
+which Spark evaluates outside its generated code.
 """
 
 from __future__ import annotations
