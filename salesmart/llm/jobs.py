@@ -7,6 +7,10 @@ for every row, with digests instead of long texts.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +37,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document's tokens lie in training sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Where each document's tokens lie in training sequences of 2,048 tokens, with a digest of each piece's ids."""
+    @F.pandas_udf("long")
+    def crc32(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(np.asarray(some, dtype="<u4").tobytes()) for some in ids], dtype="int64")
+
+    return pack_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "piece", "start", "length", crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,13 +16,12 @@ from __future__ import annotations
 
 import math
 import os
-import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -70,7 +69,7 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 
 def token_pieces(docs: DataFrame, size: int = 2048, tokenizer_path: str | None = None, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents as pieces of at most ``size`` tokens: ``piece``, ``start``, ``length``, ``ids_crc32``.
+    """The documents as pieces of at most ``size`` tokens: ``piece``, ``start``, ``length`` and their ``ids``.
 
     A document's ids are followed by ``end_id``.  Only longer ones are cut, and
     then all pieces but the first have ``size`` ids.  Null texts count as empty.
@@ -85,30 +84,36 @@ def token_pieces(docs: DataFrame, size: int = 2048, tokenizer_path: str | None =
         tokenizer.encode_special_tokens = True  # their names in a text are plain text
         return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
 
-    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("array<int>")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = once_per_worker(("tokenizer", path), encoder)
         for texts in batches:
-            out = []
-            for text in texts:
-                ids = np.append(words.ids(text or ""), np.uint32(end_id)).astype("<u4")
-                first = (len(ids) - 1) % size + 1
-                edges = [0, *range(first, len(ids) + 1, size)]
-                out.append([{"piece": k, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes())}
-                            for k, (a, b) in enumerate(zip(edges, edges[1:]))])
-            yield pd.Series(out)
+            yield pd.Series([np.append(words.ids(text or ""), np.uint32(end_id)).astype(np.int32) for text in texts],
+                            dtype=object)
 
-    return docs.select(id_col, F.explode(cut(F.col(text_col))).alias("_llm_piece")).select(id_col, "_llm_piece.*")
+    ids = F.col("_llm_ids")
+    first = (F.size(ids) - 1) % size + 1
+
+    def piece(k: Column) -> Column:
+        start = F.when(k == 0, 0).otherwise(first + (k - 1) * size)
+        length = F.when(k == 0, first).otherwise(size)
+        return F.struct(k.alias("piece"), start.cast("long").alias("start"), length.cast("long").alias("length"),
+                        F.slice(ids, start + 1, length).alias("ids"))
+
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size(ids) - 1) / size).cast("int")), piece)
+    return (docs.select(id_col, tokens(F.col(text_col)).alias("_llm_ids"))
+            .select(id_col, F.explode(pieces).alias("_llm_piece")).select(id_col, "_llm_piece.*"))
 
 
 def pack(pieces: DataFrame, size: int = 2048, rows_per_task: int = 200_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their place in as few sequences as possible.
 
     Needs a column ``length`` from 1 to ``size``; other columns stay.  Rows are
-    packed as they come, repeated ones too.  A task holds ``rows_per_task``
-    pieces at a time.
+    packed as they come, repeated ones too.  A task holds the lengths of ``rows_per_task``
+    pieces at a time; the other columns join them at the end.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    whole = materialize(pieces.drop("sequence_id", "offset").withColumn("_llm_row", F.monotonically_increasing_id()))
+    pieces = whole.select("_llm_row", "length")
     parts = max(1, math.ceil(pieces.count() / rows_per_task))
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"),
                                  "_llm_part": F.lit(0), "_llm_done": F.lit(True)}).schema
@@ -149,13 +154,14 @@ def pack(pieces: DataFrame, size: int = 2048, rows_per_task: int = 200_000) -> D
         left = packed.where("NOT _llm_done").drop("_llm_done").withColumn(
             "_llm_part", F.floor(F.col("_llm_part") / 2).cast("int"))
         parts, step = math.ceil(parts / 2), step + 1
-    return reduce(DataFrame.unionByName, done).drop("_llm_part", "_llm_done")
+    places = reduce(DataFrame.unionByName, done).select("_llm_row", "sequence_id", "offset")
+    return whole.join(places, "_llm_row").drop("_llm_row")
 
 
 def pack_documents(docs: DataFrame, size: int = 2048, tokenizer_path: str | None = None,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document, with its place in the packed sequences.
 
-    Columns: the id, those of :func:`token_pieces`, ``sequence_id`` and ``offset``.
+    Columns: the id, those of :func:`token_pieces` (its token ids among them), ``sequence_id`` and ``offset``.
     """
     return pack(token_pieces(docs, size, tokenizer_path, 0, id_col, text_col), size)

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm import bpe, exact, near, packing, private, quality, repeats, shards, simhash, urls
+from salesmart.llm import bpe, exact, jobs, near, packing, private, quality, repeats, shards, simhash, urls
 from salesmart.llm.components import connected_components
 from salesmart.session import scratch_path
 
@@ -154,17 +154,30 @@ def tokenizer():
 
 def test_packing_round_trip(docs, none, tokenizer):
     size, got = 256, packing.pack_documents(docs, size=256).collect()
-    wanted = []
+    wanted, digests = [], []
     for i, t in TEXTS:
         ids = np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], dtype="<u4")
         first = (len(ids) - 1) % size + 1
         cuts = [0, *range(first, len(ids) + 1, size)]
-        wanted += [(i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        wanted += [(i, k, a, b - a, ids[a:b].tolist()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        digests += [(i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     assert sorted(map(str, [tuple(r)[:5] for r in got])) == sorted(map(str, wanted))
+    assert sorted(map(str, [(*tuple(r)[:4], zlib.crc32(np.array(r.ids, dtype="<u4").tobytes())) for r in got])) == sorted(
+        map(str, digests))
     filled(got, size)
     assert packing.pack_documents(none).count() == 0
 
 
+def test_packing_job_digests_the_ids(spark, docs, scratch, tokenizer):
+    docs.where("doc_id < 9").write.parquet(f"{scratch}/documents.parquet")
+    got = jobs.packed_sequences(spark, scratch)
+    assert got.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    texts = [(i, t) for i, t in TEXTS if i is not None and i < 9]
+    assert sorted((r.doc_id, r.ids_crc32) for r in got.collect()) == sorted(
+        (i, zlib.crc32(np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], dtype="<u4").tobytes()))
+        for i, t in texts)
+
+
 def filled(rows, size: int) -> int:
     """Checks that every sequence is gapless and not too long; returns their number."""
     sequences = {}
