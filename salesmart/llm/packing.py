@@ -3,20 +3,19 @@
 Each partition packs its pieces by best-fit decreasing.  Lower bounds say when
 no better packing exists.  They come from dual-feasible functions: functions of a
 piece's length whose sum over one full sequence can't exceed 1, so that their
-sum over all pieces bounds the number of sequences from below.  When all
-partitions together meet the bound of all pieces, the packing is done.  Until
-then, a partition with room to spare keeps the fuller half of its sequences and
-exchanges the pieces of the rest: two partitions at a time pool them and
-pack them again, until one partition is left.  Each
-round halves the rows and the partitions, so a hundred million documents take
-ten small rounds.
+sum over all pieces bounds the number of sequences from below.  A partition that
+meets the bound of its own pieces is done, and when all partitions together meet
+the bound of all pieces, so is the packing.  Any other partition keeps the fuller
+half of its sequences.  The rest are dealt out anew, over as many partitions as
+their pieces fill, and packed again, until one partition is left.  Each round at
+least halves the sequences that are still open.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -105,55 +104,60 @@ def token_pieces(docs: DataFrame, size: int = 2048, tokenizer_path: str | None =
             .select(id_col, F.explode(pieces).alias("_llm_piece")).select(id_col, "_llm_piece.*"))
 
 
+def settle(group: pd.DataFrame, size: int, last: bool = False) -> pd.DataFrame:
+    """A partition's pieces, packed again if that saves a sequence; ``_llm_done`` marks those that stay where they are.
+
+    A sequence bears the ``_llm_row`` of its first piece, so no two share a number.
+    """
+    lengths = group["length"].to_numpy(dtype=np.int64)
+    sequence, offset = best_fit_decreasing(lengths, size)
+    used, before = int(sequence.max()) + 1, group["sequence_id"].nunique()
+    if used < before:
+        first = offset == 0
+        numbers = np.zeros(used, dtype=np.int64)
+        numbers[sequence[first]] = group["_llm_row"].to_numpy()[first]
+        group = group.assign(sequence_id=numbers[sequence], offset=offset)
+    if last or min(used, before) == lower_bound(np.bincount(lengths, minlength=size + 1), size):
+        return group.assign(_llm_done=True)
+    # Ranks, not a threshold: of equally full sequences half stay too.
+    filled = group.groupby("sequence_id")["length"].sum().sort_values(ascending=False, kind="stable")
+    return group.assign(_llm_done=group["sequence_id"].isin(filled.index[:(len(filled) + 1) // 2]))
+
+
 def pack(pieces: DataFrame, size: int = 2048, rows_per_task: int = 200_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their place in as few sequences as possible.
 
     Needs a column ``length`` from 1 to ``size``; other columns stay.  Rows are
-    packed as they come, repeated ones too.  A task holds the lengths of ``rows_per_task``
-    pieces at a time; the other columns join them at the end.
+    packed as they come, repeated ones too.  A task holds the lengths of about ``rows_per_task``
+    pieces at a time, in every round; the other columns join them at the end.
     """
     whole = materialize(pieces.drop("sequence_id", "offset").withColumn("_llm_row", F.monotonically_increasing_id()))
-    pieces = whole.select("_llm_row", "length")
-    parts = max(1, math.ceil(pieces.count() / rows_per_task))
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"),
-                                 "_llm_part": F.lit(0), "_llm_done": F.lit(True)}).schema
-    left = pieces.withColumns({"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long"),
-                               "_llm_part": F.pmod(F.xxhash64(*pieces.columns), F.lit(parts)).cast("int")})
-
-    all_parts, span = parts, 8 * rows_per_task  # a task's sequences have numbers of their own
-
-    def settle_at(step: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def settle(group: pd.DataFrame) -> pd.DataFrame:
-            lengths = group["length"].to_numpy(dtype=np.int64)
-            sequence, offset = best_fit_decreasing(lengths, size)
-            used = int(sequence.max()) + 1
-            if not step or used < group["sequence_id"].nunique():
-                group["sequence_id"] = (step * all_parts + int(group["_llm_part"].iloc[0])) * span + sequence
-                group["offset"] = offset
-            certified = last or group["sequence_id"].nunique() == -(-int(lengths.sum()) // size)
-            filled = group.groupby("sequence_id")["length"].transform("sum")
-            group["_llm_done"] = True if certified else (filled == size) | (filled > filled.median())
-            return group
-
-        return settle
+    # At first each piece has a sequence of its own.
+    left = whole.select("_llm_row", F.col("length").cast("long").alias("length"),
+                        F.col("_llm_row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    schema = left.withColumn("_llm_done", F.lit(True)).schema
 
     count = np.zeros(size + 1, dtype=np.int64)
-    for length, n in pieces.groupBy("length").count().collect():  # at most one row for each length
+    for length, n in left.groupBy("length").count().collect():  # at most one row for each length
         count[length] = n
-    least = lower_bound(count, size)
+    least, rows = lower_bound(count, size), int(count.sum())
 
     done, settled, step = [], 0, 0
     while True:
+        parts = max(1, math.ceil(rows / rows_per_task))
         last = parts == 1
-        packed = materialize(left.groupBy("_llm_part").applyInPandas(settle_at(step, last), schema))
-        if last or settled + packed.select("sequence_id").distinct().count() == least:
+        # Sequences move whole, and meet others in each round.
+        part = F.pmod(F.xxhash64("sequence_id", F.lit(step)), F.lit(parts)).alias("_llm_part")
+        packed = materialize(left.groupBy(part).applyInPandas(lambda group: settle(group, size, last), schema))
+        sequences, kept, rows = packed.agg(
+            F.count_if(F.col("offset") == 0), F.count_if((F.col("offset") == 0) & F.col("_llm_done")),
+            F.count_if(~F.col("_llm_done"))).first()
+        if not rows or settled + sequences == least:
             done.append(packed)
             break
         done.append(packed.where("_llm_done"))
-        settled += done[-1].select("sequence_id").distinct().count()
-        left = packed.where("NOT _llm_done").drop("_llm_done").withColumn(
-            "_llm_part", F.floor(F.col("_llm_part") / 2).cast("int"))
-        parts, step = math.ceil(parts / 2), step + 1
+        settled, step = settled + kept, step + 1
+        left = packed.where("NOT _llm_done").drop("_llm_done")
     places = reduce(DataFrame.unionByName, done).select("_llm_row", "sequence_id", "offset")
     return whole.join(places, "_llm_row").drop("_llm_row")
 

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -203,6 +204,20 @@ def test_packing_over_many_partitions_stays_near_the_bound(spark):
     assert bound <= filled(rows, 100) <= 1.02 * bound
 
 
+def test_partitions_that_no_packing_improves_are_done():
+    # Two of 700 share a sequence of 2,048, and nothing fits beside 1,500: room is left, but no sequence to save.
+    lengths = [700] * 20 + [1500] * 40
+    group = pd.DataFrame({"_llm_row": range(60), "length": lengths, "sequence_id": range(60), "offset": 0})
+    got = packing.settle(group, 2048)
+    assert got["_llm_done"].all() and got["sequence_id"].nunique() == 50
+
+
+def test_equal_pieces_never_share_a_sequence_number(spark):
+    # Each length comes eighty times, and no two pieces fit together.
+    pieces = spark.range(4000).select((F.col("id") % 50 + 51).alias("length"))
+    assert filled(packing.pack(pieces, size=100, rows_per_task=4).collect(), 100) == 4000
+
+
 def test_lower_bound_counts_pieces_that_cannot_share():
     assert packing.lower_bound(np.bincount([51, 51, 51], minlength=101), 100) == 3
     assert packing.lower_bound(np.bincount([34, 34, 34], minlength=101), 100) == 2
