@@ -69,31 +69,35 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
     matrix = communication_matrix([n for _, n in counts], shards, seed)
     deal = {origin: row for (origin, _), row in zip(counts, matrix)}
     blocks = max(1, math.ceil(sum(n for _, n in counts) / shards / block_rows))
-    schema = StructType([f for f in stored.schema if f.name != "_llm_origin"]) \
-        .add("shard", IntegerType()).add("_llm_block", IntegerType()).add("_llm_order", LongType())
-    names = to_arrow_schema(schema).names
-
-    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, rng, at = None, None, 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if labels is None:  # a stored partition has one origin
-                origin = batch["_llm_origin"][0].as_py()
-                rng = np.random.default_rng([seed, origin])
-                labels = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), deal[origin]))
-            n = batch.num_rows
-            kept = [batch[name] for name in names[:-3]]
-            yield pa.RecordBatch.from_arrays([
-                *kept, pa.array(labels[at:at + n]), pa.array(rng.integers(0, blocks, n, dtype=np.int32)),
-                pa.array(rng.integers(-2 ** 63, 2 ** 63, n, dtype=np.int64))], names=names)
-            at += n
-
-    dealt = materialize(stored.mapInArrow(deal_out, schema))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """``rows``, whole or some columns of them, with their places; the same ones each time."""
+        schema = StructType([f for f in rows.schema if f.name != "_llm_origin"]) \
+            .add("shard", IntegerType()).add("_llm_block", IntegerType()).add("_llm_order", LongType())
+        names = to_arrow_schema(schema).names
+
+        def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places, at = None, 0
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                if places is None:  # a stored partition has one origin
+                    origin = batch["_llm_origin"][0].as_py()
+                    rng = np.random.default_rng([seed, origin])
+                    labels = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), deal[origin]))
+                    places = [labels, rng.integers(0, blocks, len(labels), dtype=np.int32),
+                              rng.integers(-2 ** 63, 2 ** 63, len(labels), dtype=np.int64)]
+                n = batch.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch[name] for name in names[:-3]], *[pa.array(p[at:at + n]) for p in places]], names=names)
+                at += n
+
+        return rows.mapInArrow(deal_out, schema)
+
     # One row for every block of about block_rows rows.
-    sizes = dealt.groupBy("shard", "_llm_block").count()
+    sizes = dealt(stored.select("_llm_origin")).groupBy("shard", "_llm_block").count()
     before = Window.partitionBy("shard").orderBy("_llm_block").rowsBetween(Window.unboundedPreceding, -1)
     first = sizes.select("shard", "_llm_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_llm_first"))
     place = Window.partitionBy("shard", "_llm_block").orderBy("_llm_order")
-    return (dealt.withColumn("_llm_place", F.row_number().over(place)).join(first, ["shard", "_llm_block"])
+    return (dealt(stored).withColumn("_llm_place", F.row_number().over(place)).join(first, ["shard", "_llm_block"])
             .select(*df.columns, "shard", (F.col("_llm_first") + F.col("_llm_place") - 1).alias("slot")))

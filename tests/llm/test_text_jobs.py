@@ -247,6 +247,16 @@ def test_shards_are_exact_and_gapless(docs, none):
     assert shards.shuffle_into_shards(none, 4).count() == 0
 
 
+def test_sharding_job_moves_whole_documents(spark, docs, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    given = []
+    monkeypatch.setattr(jobs, "shuffle_into_shards", lambda df, n: given.append(df) or shards.shuffle_into_shards(df, n))
+    got = jobs.shuffled_shards(spark, scratch).collect()
+    assert given[0].columns == docs.columns
+    assert sorted(map(str, [(r.doc_id, r.size, r.text_crc32) for r in got])) == sorted(map(str, [
+        (i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in TEXTS]))
+
+
 def test_every_row_reaches_every_shard_equally_often(spark):
     rows = spark.range(0, 12, 1, 3)
     hits = np.zeros((12, 3))
