@@ -7,10 +7,16 @@ Only runs whose key stands for a string that occurs twice can hold repeats.  The
 cut out, equal ones merged, and sorted with others of the same key by a suffix array that
 is built by doubling and stops at the window's length.  Equal neighbours
 in it are the repeats; the earliest of them stays.
+
+A string that very many texts hold in different surroundings gives one key more
+runs than a task should sort.  The windows of such a key are compared one by one
+instead, dealt out by their bytes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -82,6 +88,19 @@ def _later_windows(group: pd.DataFrame) -> pd.DataFrame:
                          "end": start[later[last]] + WINDOW})
 
 
+def _later_by_window(runs: DataFrame) -> DataFrame:
+    """The same as :func:`_later_windows`, one span for each window, for runs of any number under one key."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("content") - WINDOW)).alias("at")
+    windows = runs.select("id", "low", "content", at).select(
+        "id", (F.col("low") + F.col("at")).alias("low"), F.substring("content", F.col("at") + 1, F.lit(WINDOW)).alias("window"))
+    # Each task finds its own first places before any window moves, so a common one is no burden.
+    first = windows.groupBy("window").agg(F.min(F.struct("id", "low")).alias("first")).select(
+        F.col("first.id").alias("_id"), F.col("first.low").alias("_low"))
+    return windows.select("id", "low").join(
+        first, F.col("id").eqNullSafe(F.col("_id")) & (F.col("low") == F.col("_low")), "left_anti").select(
+        "id", "low", (F.col("low") + WINDOW).alias("end"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
@@ -105,11 +124,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = distinct.select(F.col("id").alias("_id"), F.col("low").alias("_low"))
     copies = found.join(places, F.col("id").eqNullSafe(F.col("_id")) & (F.col("low") == F.col("_low")), "left_anti") \
         .select("id", "low", (F.col("low") + F.octet_length("content")).alias("end"))
+    sizes = distinct.groupBy("key").agg(F.sum(F.octet_length("content")).alias("bytes"))
+    large = materialize(sizes.where(F.col("bytes") > _TASK_BYTES).select("key"))
+    later = []
+    if not large.isEmpty():
+        # At most one key of eight bytes for every _TASK_BYTES of text.
+        later.append(_later_by_window(distinct.join(F.broadcast(large), "key", "left_semi")))
+        distinct = distinct.join(F.broadcast(large), "key", "left_anti")
     total = distinct.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     parts = max(1, -(-total // _TASK_BYTES))
-    partial = distinct.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInPandas(
-        _later_windows, "id long, low int, end int")
-    spans = copies.unionByName(partial).groupBy(F.col("id").alias("of")).agg(
+    later.append(distinct.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInPandas(
+        _later_windows, "id long, low int, end int"))
+    spans = reduce(DataFrame.unionByName, later, copies).groupBy(F.col("id").alias("of")).agg(
         F.sort_array(F.collect_list(F.struct("low", "end"))).alias("spans"))
 
     @F.pandas_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")

@@ -334,7 +334,9 @@ def test_url_rules(spark):
         urls.UrlTrie(("com/", "allow") for _ in range(urls.MAX_RULES + 1))
 
 
-def test_repeated_passages_equal_a_plain_search(spark, none):
+@pytest.mark.parametrize("task_bytes", [repeats._TASK_BYTES, 500])
+def test_repeated_passages_equal_a_plain_search(spark, none, monkeypatch, task_bytes):
+    monkeypatch.setattr(repeats, "_TASK_BYTES", task_bytes)
     passage, rng = prose(9, 60).encode(), np.random.default_rng(2)
     # Invented texts that share passages, overlap themselves or repeat one letter.
     texts = [None, "", "short", prose(3, 50), "é" * 80, "x" * 3000, prose(3, 50) + " more", "y" * 99, "ab" * 120]
@@ -355,3 +357,18 @@ def test_repeated_passages_equal_a_plain_search(spark, none):
     got = [(*tuple(r)[:4], bytes(r.kept)) for r in repeats.remove_repeats(docs.repartition(3)).collect()]
     assert sorted(got) == want
     assert repeats.remove_repeats(none).count() == 0
+
+
+def test_a_line_in_many_surroundings_meets_in_no_single_task(spark, monkeypatch):
+    # Invented texts around one line that is too short to be a repeat itself.
+    line, sort = prose(4, 40)[:90], repeats._later_windows
+
+    def limited(group: pd.DataFrame) -> pd.DataFrame:
+        assert group["content"].str.len().sum() < 40_000
+        return sort(group)
+
+    monkeypatch.setattr(repeats, "_TASK_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "_later_windows", limited)
+    texts = [f"{hashlib.sha256(b'%d' % i).hexdigest()}{line}{hashlib.sha256(b'-%d' % i).hexdigest()}" for i in range(600)]
+    docs = spark.createDataFrame([*enumerate(texts), (600, texts[5][20:])], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect() if r.n_removed} == {600: len(texts[5]) - 20}
