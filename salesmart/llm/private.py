@@ -4,7 +4,8 @@ Four forms are known from the start (:data:`FORMS`).  Every text is also cut
 into identifier-like words.  The word before a known case is a pattern; the
 patterns and the values they stand before make a graph, over which scores run
 to and fro: a pattern is as good for a kind as the values behind it, and a
-value as good as the patterns before it.  Patterns that stay reliable name
+value as good as the patterns before it.  Values with good scores teach further
+patterns in the next round.  Patterns that stay reliable name
 further values that have none of the known forms.
 
 Only built-in SQL functions are used.  A text is cut once by each expression,
@@ -33,8 +34,6 @@ FORMS = {
 _WORD = r"(?:\G|(?<=[\s\"=:]))[^\s\"=:0-9@]*+[0-9@][^\s\"=:]*+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _KINDS = [*FORMS, "word"]
-#: A pattern stands before at least this share of the known cases, so at most 10,000 patterns exist.
-LEAST_SHARE = 1e-4
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -107,26 +106,29 @@ def learn_patterns(known: DataFrame, unknown: DataFrame, rounds: int = 3, least_
     """Reliable patterns: ``context`` and the ``kind`` it announces.
 
     ``known`` and ``unknown`` hold ``context`` and ``value``, ``known`` also
-    ``kind``.  A pattern needs ``least_cases`` different known values of its kind.
+    ``kind``.  A pattern needs ``least_cases`` different values of its kind, known
+    ones or such as scored ``least_score`` in the round before.
     """
-    cases = (known.select("context", "value", "kind").unionByName(
+    cases = materialize(known.select("context", "value", "kind").unionByName(
         unknown.select("context", "value", F.lit(None).cast("int").alias("kind")))
         .where("context IS NOT NULL").groupBy("context", "value").agg(F.min("kind").alias("seed")))
-    seeds = cases.where("seed IS NOT NULL").groupBy("context", F.col("seed").alias("kind")).agg(
-        F.count(F.lit(1)).alias("known"))
-    least = F.greatest(F.lit(least_cases), cases.agg(F.count("seed")).scalar() * LEAST_SHARE)
-    pairs = materialize(cases.join(seeds.where(F.col("known") >= least), "context")
-                        .withColumn("score", (F.col("seed").eqNullSafe(F.col("kind"))).cast("double")))
-    for _ in range(rounds):
-        patterns = pairs.groupBy("context", "kind").agg(F.avg("score").alias("pattern"))
-        by_value = (pairs.join(patterns, ["context", "kind"]).groupBy("value", "kind")
-                    .agg(F.avg("pattern").alias("by_pattern")))
-        pairs = materialize(pairs.join(by_value, ["value", "kind"]).select(
-            "context", "value", "seed", "kind", "known",
-            F.when(F.col("seed").isNull(), F.col("by_pattern"))
-            .otherwise((F.col("seed") == F.col("kind")).cast("double")).alias("score")))
-    scored = pairs.groupBy("context", "kind").agg(F.avg("score").alias("score"))
-    return scored.where(F.col("score") >= least_score).groupBy("context").agg(
+    seeds = cases.where("seed IS NOT NULL").select("context", F.col("seed").alias("kind"))
+    others = cases.where("seed IS NULL").select("context", "value")
+    values = None
+    for step in range(rounds + 1):
+        taught = seeds if values is None else seeds.unionByName(
+            others.join(values.where(F.col("by_pattern") >= least_score), "value").select("context", "kind"))
+        able = taught.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_cases).drop("n")
+        pairs = cases.join(able, "context")
+        pairs = (pairs.withColumn("by_pattern", F.lit(0.0)) if values is None
+                 else pairs.join(values, ["value", "kind"], "left")).select(
+            "context", "value", "kind", "seed", F.when(F.col("seed").isNull(), F.coalesce("by_pattern", F.lit(0.0)))
+            .otherwise((F.col("seed") == F.col("kind")).cast("double")).alias("score"))
+        patterns = materialize(pairs.groupBy("context", "kind").agg(F.avg("score").alias("score")))
+        if step < rounds:
+            values = materialize(others.join(patterns, "context").groupBy("value", "kind")
+                                 .agg(F.avg("score").alias("by_pattern")))
+    return patterns.where(F.col("score") >= least_score).groupBy("context").agg(
         F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
 
 
@@ -140,8 +142,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = materialize(_found(docs, id_col, text_col))
     known, unknown = found.where(F.col("kind") < len(FORMS)), materialize(_unknown_words(found))
     patterns = materialize(learn_patterns(known, unknown))
-    # At most 1 / LEAST_SHARE patterns.
-    learned = unknown.drop("kind").join(F.broadcast(patterns), "context")
+    learned = unknown.drop("kind").join(patterns, "context")
     names = F.array(*map(F.lit, FORMS))
     spans = known.withColumn("learned", F.lit(False)).unionByName(learned.withColumn("learned", F.lit(True))).select(
         F.col("id").alias(id_col), F.get(names, F.col("kind")).alias("kind"), "start", "end", "learned")
@@ -155,7 +156,6 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     """
     _, patterns = personal_data(docs, id_col, text_col)
     names = list(FORMS)
-    learned = patterns.agg(F.map_from_entries(F.collect_list(F.struct("context", "kind")))).scalar()
     text = F.col(text_col)
 
     def cleaned(kind: str) -> Callable[[Column], Column]:
@@ -169,8 +169,17 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             return F.concat(gap, F.coalesce(new, value, F.lit("")))
         return clean
 
-    out = docs.withColumn("_llm_learned", learned)
-    for kind in _KINDS:
-        out = out.withColumn(text_col, F.when(text.rlike("[0-9@]"), F.array_join(
+    def replaced(df: DataFrame, kind: str) -> DataFrame:
+        return df.withColumn(text_col, F.when(text.rlike("[0-9@]"), F.array_join(
             F.transform(_cut(text, kind), cleaned(kind)), "")).otherwise(text))
-    return out.drop("_llm_learned")
+
+    out = docs.withColumn("_llm_row", F.monotonically_increasing_id())
+    for kind in FORMS:
+        out = replaced(out, kind)
+    out = materialize(out)
+    # Each text gets the patterns that occur in it, however many there are in all.
+    contexts = out.where(text.rlike("[0-9@]")).select("_llm_row", F.explode(F.array_distinct(
+        F.transform(_cut(text, "word"), lambda m: _context(m["gap"])))).alias("context"))
+    learned = contexts.join(patterns, "context").groupBy("_llm_row").agg(
+        F.map_from_entries(F.collect_list(F.struct("context", "kind"))).alias("_llm_learned"))
+    return replaced(out.join(learned, "_llm_row", "left"), "word").select(*docs.columns)

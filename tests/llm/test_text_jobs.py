@@ -299,6 +299,21 @@ def test_personal_data_by_form_and_by_context(spark, none):
     assert private.redact(none).count() == 0
 
 
+def test_values_found_by_a_pattern_teach_further_ones(spark):
+    # Made-up numbers: "badge" stands before phones and tags, "locker" only before the same tags.
+    known = spark.createDataFrame([("badge", f"+1 555 {n}", 3) for n in range(1000, 1060)], "context string, value string, kind int")
+    tags = [f"T-{n}" for n in range(1000, 1006)]
+    unknown = spark.createDataFrame([(c, t) for c in ("badge", "locker") for t in tags], "context string, value string")
+    assert {tuple(r) for r in private.learn_patterns(known, unknown).collect()} == {("badge", 3), ("locker", 3)}
+
+
+def test_a_pattern_needs_as_many_cases_on_large_tables(spark):
+    many = spark.range(200_000).select(F.lit("mail").alias("context"), F.col("id").cast("string").alias("value"), F.lit(0).alias("kind"))
+    few = spark.range(6).select(F.lit("call").alias("context"), F.concat(F.lit("+"), "id").alias("value"), F.lit(3).alias("kind"))
+    got = private.learn_patterns(many.union(few), few.where("false").drop("kind"))
+    assert {r.context for r in got.collect()} == {"mail", "call"}
+
+
 def test_ordinal_model_on_held_out_texts(spark, none):
     # Invented ratings: shouting is poor, "mud" and "grit" make a text middling.
     def text(i: int) -> str:
