@@ -27,31 +27,33 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from salesmart.operators.materialize import materialize
 
-#: numpy draws exactly from populations below this size.
+#: numpy draws without replacement from populations below this size only.
 _POPULATION = 10 ** 9
 
 
-def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
-    """How many of each partition's ``rows`` go to each shard; shard totals differ by one at most.
+def drawn(rng: np.random.Generator, groups: np.ndarray, n: int) -> np.ndarray:
+    """How many of ``n`` items, drawn without replacement from all ``groups``, come from each group."""
+    total = int(groups.sum())
+    if n == 0:
+        return np.zeros_like(groups)
+    if total < _POPULATION:
+        return rng.multivariate_hypergeometric(groups, n)
+    if 2 * n > total:
+        return groups - drawn(rng, groups, total - n)
+    # Every item is chosen on its own; then as many as are too many or too few are drawn in the same way.
+    chosen = rng.binomial(groups, n / total)
+    over = int(chosen.sum()) - n
+    return chosen - drawn(rng, chosen, over) if over > 0 else chosen + drawn(rng, groups - chosen, -over)
 
-    Tables of a billion rows or more are dealt in strata of partitions, each
-    exactly and uniformly.
-    """
-    rng = np.random.default_rng(seed)
+
+def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
+    """How many of each partition's ``rows`` go to each shard; shard totals differ by one at most."""
+    rng, total = np.random.default_rng(seed), sum(rows)
     out = np.zeros((len(rows), shards), dtype=np.int64)
-    start = done = 0
-    while start < len(rows):
-        end, size = start + 1, rows[start]
-        while end < len(rows) and size + rows[end] < _POPULATION:
-            size += rows[end]
-            end += 1
-        # Shard s ends with the rows numbered s modulo the number of shards.
-        room = np.array([(done + size - s + shards - 1) // shards - (done - s + shards - 1) // shards
-                         for s in range(shards)], dtype=np.int64)
-        for k in range(start, end):
-            out[k] = rng.multivariate_hypergeometric(room, rows[k])
-            room -= out[k]
-        start, done = end, done + size
+    room = np.array([(total - s + shards - 1) // shards for s in range(shards)], dtype=np.int64)
+    for k, n in enumerate(rows):
+        out[k] = drawn(rng, room, n)
+        room -= out[k]
     return out
 
 

@@ -257,6 +257,16 @@ def test_sharding_job_moves_whole_documents(spark, docs, scratch, monkeypatch):
         (i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in TEXTS]))
 
 
+def test_billions_of_rows_are_dealt_as_freely_as_few(monkeypatch):
+    # Two partitions of 600 million rows: what the first sends to a shard varies by 8,660 rows.
+    dealt = np.array([shards.communication_matrix([600_000_000] * 2, 2, seed) for seed in range(60)])
+    assert (dealt.sum(axis=1) == 600_000_000).all() and (dealt.sum(axis=2) == 600_000_000).all()
+    assert 5_500 < dealt[:, 0, 0].std() < 12_500 and abs(dealt[:, 0, 0].mean() - 3e8) < 5_600
+    monkeypatch.setattr(shards, "_POPULATION", 0)
+    few = [shards.communication_matrix([2, 2], 2, seed)[0, 0] for seed in range(3000)]
+    assert np.abs(np.bincount(few, minlength=3) - [500, 2000, 500]).max() < 130  # five standard deviations
+
+
 def test_every_row_reaches_every_shard_equally_often(spark):
     rows = spark.range(0, 12, 1, 3)
     hits = np.zeros((12, 3))
