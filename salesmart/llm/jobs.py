@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.bpe import encode_and_decode
 from salesmart.llm.exact import DigestIndex, exact_duplicates
+from salesmart.llm.jaccard import similar_documents
 from salesmart.llm.near import near_duplicates
 from salesmart.llm.packing import pack_documents
+from salesmart.llm.periodic import periodic_runs
 from salesmart.llm.private import FORMS, personal_data
 from salesmart.llm.quality import OrdinalModel, fit_on_sample, grade_documents
 from salesmart.llm.repeats import remove_repeats
@@ -113,3 +115,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and verdict for each page's URL."""
     return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How often each document's words loop, its run of most turns, and digests of all runs and of what stays."""
+    # Doubles tell any two ratios of word counts below 2**26 apart.
+    turns = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("turns"), r["start"], r["period"],
+                                                   r["length"]))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"),
+        F.lit("\n"))), "")
+    return periodic_runs(docs).withColumn("most", F.array_min(turns)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 85 % of their four-word n-grams."""
+    return similar_documents(read_table(spark, folder, "documents").select("doc_id", "text"), length=4, percent=85)
