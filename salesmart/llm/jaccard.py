@@ -127,33 +127,63 @@ def _verified(pairs: DataFrame, docs: DataFrame, marked: DataFrame, id_col: str,
         similar("text_a", "text_b")).select("a", "b")
 
 
+def _differing() -> Column:
+    """In how many parity bits the sets ``a`` and ``b`` differ: no more than the n-grams that only one holds."""
+    return sum(F.bit_count(F.get("a.parity", F.lit(k)).bitwiseXOR(F.get("b.parity", F.lit(k)))) for k in range(_PARITY))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and parity bits of the sets ``a`` and ``b`` allow a link."""
+    n, m = F.col("a.n"), F.col("b.n")
+    return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+            & (_differing() <= n + m - 2 * _least_shared(n, m, percent)))
+
+
+def _promising(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each class one partner (``a``, ``b``) to verify: likely linked, and sharing much with others too.
+
+    Of those that list an n-gram, a class considers its neighbours by size and
+    the one that shares most of its own first n-grams with other classes.
+    Copies edited in different places are often linked to their original only,
+    which is the one that all of them share most with.
+    """
+    listed = Window.partitionBy("gram")
+    by_size = listed.orderBy("n", "class")
+    me = F.struct("shared", "class")
+    partners = met.withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("class"))).select(
+        F.col("class").alias("one"), F.array(F.max(me).over(listed), F.lag(me).over(by_size), F.lead(me).over(by_size)).alias(
+            "others")).select("one", F.explode("others").alias("other")).where(F.col("other.class") != F.col("one")).distinct()
+    a, b = sets.alias("a"), sets.alias("b")
+    n, m = F.col("a.n"), F.col("b.n")
+    bits = 64 * _PARITY
+    # The bits that differ on average when the sets differ as much as linked ones may.
+    usual = (1 - F.exp(-2 * (n + m - 2 * _least_shared(n, m, percent)) / bits)) * bits / 2
+    best = F.struct((_differing() <= usual).alias("likely"), "other.shared", "other.class")
+    return partners.join(a, F.col("one") == F.col("a.class")).join(b, F.col("other.class") == F.col("b.class")).where(
+        _may_link(percent)).groupBy("one").agg(F.max(best).alias("best")).select(
+        F.least("one", "best.class").alias("a"), F.greatest("one", "best.class").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, marked: DataFrame, id_col: str, text_col: str, length: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of the classes that links join, as in :func:`connected_components`."""
     classes = marked.where("class IS NOT NULL").groupBy("class", "n").agg(F.first("prefix").alias("prefix"))
-    order = Window.partitionBy("gram").orderBy("n", "class")
-    before = F.lag(F.struct("class", "n")).over(order)
     # Only n-grams that two classes list can join any.
-    met = materialize(classes.select("class", "n", F.posexplode("prefix").alias("place", "gram")).select(
-        "gram", "class", "n", "place", before.alias("before"), F.lead("class").over(order).alias("after")).where(
-        "before IS NOT NULL OR after IS NOT NULL").drop("after"))
-    close = met.where(F.col("before.n") * 100 >= F.col("n") * percent)
-    tried = materialize(close.groupBy(F.col("class").alias("b"), F.col("before.class").alias("a")).count().groupBy("b").agg(
-        F.max(F.struct("count", "a")).alias("most")).select("most.a", "b"))
+    met = materialize(classes.select("class", "n", F.posexplode("prefix").alias("place", "gram")).withColumn(
+        "listed", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("listed > 1").drop("listed"))
+    sets = materialize(marked.join(met.select("class").distinct(), "class", "left_semi").groupBy("class", "n").agg(
+        F.first("parity").alias("parity")))
+    tried = materialize(_promising(met, sets, percent))
     roots = connected_components(_verified(tried, docs, marked, id_col, text_col, length, percent))
 
-    grouped = met.select("gram", "class", "n", "place").join(roots, met["class"] == roots["node"], "left").select(
-        "gram", "class", "n", "place", F.coalesce("root", "class").alias("root"))
+    grouped = met.join(roots, met["class"] == roots["node"], "left").select(
+        "gram", "class", "place", F.coalesce("root", "class").alias("root"))
     open_ = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    parity = marked.where("class IS NOT NULL").groupBy("class").agg(F.first("parity").alias("parity"))
-    left = materialize(grouped.join(open_.select("gram"), "gram", "left_semi").join(parity, "class"))
+    left = materialize(grouped.join(open_.select("gram"), "gram", "left_semi").join(sets, "class"))
     a, b = left.alias("a"), left.alias("b")
-    least = _least_shared(F.col("a.n"), F.col("b.n"), percent)
-    differ = sum(F.bit_count(F.get("a.parity", F.lit(k)).bitwiseXOR(F.get("b.parity", F.lit(k)))) for k in range(_PARITY))
     follow = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) + F.least("a.place", "b.place")
     pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root"))
-                   & ((F.col("a.n") < F.col("b.n")) | (F.col("a.n") == F.col("b.n")) & (F.col("a.class") < F.col("b.class")))
-                   & (F.col("a.n") * 100 >= F.col("b.n") * percent) & (follow >= least)
-                   & (differ <= F.col("a.n") + F.col("b.n") - 2 * least)).select(
+                   & (F.col("a.class") < F.col("b.class")) & _may_link(percent)
+                   & (follow >= _least_shared(F.col("a.n"), F.col("b.n"), percent))).select(
         F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
     rest = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
     more = _verified(rest, docs, marked, id_col, text_col, length, percent)
