@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.materialize import materialize
-from salesmart.plans import audit, augment, etl
+from salesmart.plans import audit, augment, etl, history, stored
+from salesmart.plans import orders as baskets
 from salesmart.plans import products as prod
 from salesmart.plans import sales as dash
 from salesmart.plans import star
@@ -343,3 +344,48 @@ def revenue_by_ship_country(spark: SparkSession, folder: str) -> DataFrame:
 def product_first_sale(spark: SparkSession, folder: str) -> DataFrame:
     return star.product_first_sale(read_export(spark, folder, "order_lines"),
                                    read_export(spark, folder, "order_headers"))
+
+
+# ------------------------------------------------- reports from the warehouse
+
+def warehouse_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, then serve the dashboard from the stored tables alone."""
+    root = warehouse_root(spark)
+    load_id, _ = etl.star_etl(spark, _exports(spark, folder), root)
+    return stored.warehouse_dashboard(spark, root, load_id, **DASHBOARD_SELECTION)
+
+
+def warehouse_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, then report on products from the stored tables alone."""
+    root = warehouse_root(spark)
+    load_id, _ = etl.star_etl(spark, _exports(spark, folder), root)
+    return stored.warehouse_product_report(spark, root, load_id)
+
+
+# --------------------------------------------------- exports, orders and names
+
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.kpi_history(*[read_export(spark, folder, t) for t in ("order_lines", "order_headers", "line_exports")])
+
+
+def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return history.late_line_report(
+        *[read_export(spark, folder, t) for t in ("order_lines", "order_headers", "line_exports")])
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.bought_together(read_export(spark, folder, "order_lines"), read_export(spark, folder, "order_headers"))
+
+
+def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.delivery_times(read_export(spark, folder, "order_lines"), read_export(spark, folder, "order_headers"))
+
+
+def reconcile_names(spark: SparkSession, folder: str) -> DataFrame:
+    e = _exports(spark, folder, with_staff=True)
+    return audit.reconcile_names(e.order_lines, e.order_headers, e.customer_accounts, e.product_catalog, e.staff)
+
+
+def product_margin(spark: SparkSession, folder: str) -> DataFrame:
+    matrix = prod.product_matrix(prod.product_lines(_sales(spark, folder, clients=False)))
+    return prod.product_margin(matrix, read_export(spark, folder, "product_catalog"))

@@ -10,12 +10,13 @@ quantity and flags the top three products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.cleaning import clean_currency
 from salesmart.operators.materialize import materialize
 from salesmart.operators.topk import top_k
-from salesmart.plans.star import SALES_CTE
+from salesmart.plans.star import SALES_CTE, sql_price
 
 TOP_PRODUCTS = 3
 BUBBLE_DIVISOR = 5.0
@@ -58,31 +59,47 @@ def top_products(matrix: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     return top_k(matrix, "revenue", "product_name", k)
 
 
+def _scaled(matrix: DataFrame) -> tuple[Column, Column]:
+    """Colour intensity and bubble size, for a select over ``matrix``."""
+    limits = matrix.agg(F.struct(F.min("revenue").alias("lo"), F.max("revenue").alias("hi"))).scalar()
+    span = (limits["hi"] - limits["lo"]).cast("double")
+    intensity = F.when(span > 0, (F.col("revenue") - limits["lo"]).cast("double") / span).otherwise(F.lit(0.0))
+    return intensity.alias("intensity"), (F.col("quantity").cast("double") / F.lit(BUBBLE_DIVISOR)).alias("bubble_size")
+
+
 def revenue_intensity(matrix: DataFrame) -> DataFrame:
     """Revenue scaled to 0..1 between the least and greatest product, and bubble size.
 
-    The range comes from scalar subqueries over the matrix; every product
+    The range comes from a scalar subquery over the matrix; every product
     gets 0 when all revenues are equal.
     """
-    lo = matrix.agg(F.min("revenue")).scalar()
-    hi = matrix.agg(F.max("revenue")).scalar()
-    span = (hi - lo).cast("double")
-    intensity = F.when(span > 0, (F.col("revenue") - lo).cast("double") / span).otherwise(F.lit(0.0))
-    return matrix.select("product_name", intensity.alias("intensity"),
-                         (F.col("quantity").cast("double") / F.lit(BUBBLE_DIVISOR)).alias("bubble_size"))
+    return matrix.select("product_name", *_scaled(matrix))
 
 
 def product_report(lines: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Every product's measures, colour intensity, bubble size and top-k flag."""
     # The range, the top products and the report all read the matrix.
     matrix = materialize(product_matrix(lines))
-    scaled = revenue_intensity(matrix)
     best = top_products(matrix, k).select("product_name", F.lit(True).alias("is_top"))
     # best holds at most k rows.
-    return (matrix.join(scaled, "product_name")
+    return (matrix.select("product_name", "avg_unit_price", "quantity", "revenue", *_scaled(matrix))
             .join(F.broadcast(best), "product_name", "left")
-            .select("product_name", "avg_unit_price", "quantity", "revenue", "intensity",
-                    "bubble_size", F.coalesce(F.col("is_top"), F.lit(False)).alias("is_top")))
+            .withColumn("is_top", F.coalesce("is_top", F.lit(False))))
+
+
+def product_margin(matrix: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each product earned after its standard cost.
+
+    The cost is that of the catalogue entry with the least id among those of the
+    product's exact name that state one; without any, cost and margin are null.
+    """
+    costs = catalog.where("product_name IS NOT NULL AND standard_cost IS NOT NULL").groupBy(
+        F.col("product_name").alias("entry")).agg(F.min(F.struct("product_id", "standard_cost")).alias("least")).select(
+        "entry", clean_currency("least.standard_cost").alias("unit_cost"))
+    cost = (F.col("quantity") * F.col("unit_cost")).cast("decimal(38,4)")
+    return matrix.join(costs, matrix["product_name"] == costs["entry"], "left").select(
+        "product_name", "quantity", "revenue", "unit_cost", cost.alias("cost"),
+        (F.col("revenue") - cost).cast("decimal(38,4)").alias("margin"))
 
 
 def product_clusters(matrix: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
@@ -150,3 +167,11 @@ SELECT mx.product_name, avg_unit_price, quantity, revenue,
        mx.product_name IN (SELECT product_name FROM t) AS is_top
 FROM mx, b
 """
+
+PRODUCT_MARGIN_SQL = SALES_CTE + _MATRIX + f"""
+, costs AS (SELECT product_name AS entry, {sql_price('arg_min(standard_cost, product_id)')} AS unit_cost
+            FROM product_catalog WHERE standard_cost IS NOT NULL GROUP BY product_name)
+SELECT product_name, quantity, revenue, unit_cost, CAST(quantity * unit_cost AS DECIMAL(38,4)) AS cost,
+       CAST(revenue - quantity * unit_cost AS DECIMAL(38,4)) AS margin
+FROM mx LEFT JOIN costs ON entry = product_name
+"""

@@ -309,11 +309,11 @@ def product_first_sale(lines: DataFrame, orders: DataFrame) -> DataFrame:
 # its statement; they share the common table expressions below.
 
 # Outer white space as Java's Unicode-aware \s sees it (no-break space included).
-_SQL_SPACE = r"[\s\x0B\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SQL_SPACE = r"[\s\x0B\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 def sql_trim(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
+    return f"regexp_replace({expr}, '^{SQL_SPACE}+|{SQL_SPACE}+$', '', 'g')"
 
 
 def sql_price(expr: str) -> str:

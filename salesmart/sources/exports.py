@@ -13,9 +13,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.cleaning import trim_headers
+from salesmart.sources.csv import read_csv_columns
 
 EXPORT_NAMES = ("order_lines", "order_headers", "customer_accounts", "product_catalog", "staff")
 
+#: The columns that the warehouse load takes from the desk's own CSV exports: name, header and type.
+CSV_COLUMNS = {
+    "order_lines": {"line_id": ("ID", "long"), "order_id": ("Order ID", "long"), "product": ("Product", "string"),
+                    "quantity": ("Quantity", "int"), "unit_price": ("Unit Price", "string")},
+    "order_headers": {"order_id": ("Order ID", "long"), "employee": ("Employee", "string"),
+                      "customer": ("Customer", "string"), "order_date": ("Order Date", "string"),
+                      "shipped_date": ("Shipped Date", "string"), "ship_country": ("Ship Country/Region", "string")},
+    "customer_accounts": {"customer_id": ("ID", "long"), "company": ("Company", "string"),
+                          "country": ("Country/Region", "string")},
+    "product_catalog": {"product_name": ("Product Name", "string"), "category": ("Category", "string")},
+}
+#: Of these, the ones whose absence changes no warehouse table.
+_UNUSED_BY_LOAD = frozenset({"employee", "ship_country"})
+
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One export table, with trimmed column names."""
@@ -41,3 +56,9 @@ class Exports:
             product_catalog=read_export(spark, folder, "product_catalog"),
             staff=read_export(spark, folder, "staff") if with_staff else None,
         )
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str) -> "Exports":
+        """The order desk's CSV exports, one folder or file ``<folder>/<name>.csv`` each, bound by their headers."""
+        return cls(**{name: read_csv_columns(spark, f"{folder.rstrip('/')}/{name}.csv", columns, _UNUSED_BY_LOAD)
+                      for name, columns in CSV_COLUMNS.items()})

@@ -14,7 +14,7 @@ from salesmart.sources.exports import EXPORT_NAMES
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each export registered as a view of its name."""
     con = duckdb.connect()
-    for name in EXPORT_NAMES:
+    for name in (*EXPORT_NAMES, "line_exports"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

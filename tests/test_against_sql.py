@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff, duck_connection
 from salesmart import jobs
-from salesmart.plans import audit, augment, products, sales, star
+from salesmart.plans import audit, augment, history, orders, products, sales, star
 
 CASES = {
     "distinct_products": (jobs.distinct_products, star.DISTINCT_PRODUCTS_SQL),
@@ -59,13 +59,22 @@ CASES = {
     "csv_round_trip": (jobs.csv_round_trip, "SELECT * FROM order_headers"),
     "monthly_kpis": (jobs.monthly_kpis, sales.MONTHLY_KPIS_SQL),
     "clerk_performance": (jobs.clerk_performance, sales.CLERK_PERFORMANCE_SQL),
+    "kpi_history": (jobs.kpi_history, history.KPI_HISTORY_SQL),
+    "late_line_report": (jobs.late_line_report, history.LATE_LINE_REPORT_SQL),
+    "bought_together": (jobs.bought_together, orders.BOUGHT_TOGETHER_SQL),
+    "delivery_times": (jobs.delivery_times, orders.DELIVERY_TIMES_SQL),
+    "reconcile_names": (jobs.reconcile_names, audit.RECONCILE_NAMES_SQL),
+    "product_margin": (jobs.product_margin, products.PRODUCT_MARGIN_SQL),
+    "warehouse_dashboard": (jobs.warehouse_dashboard, sales.DASHBOARD_SQL),
+    "warehouse_product_report": (jobs.warehouse_product_report, products.PRODUCT_REPORT_SQL),
 }
 
 # The odd copy holds nulls, repeated rows and repeated keys; the jobs that
 # de-duplicate, look up names and rank are run on it too.
 ODD_CASES = ["dim_product", "fact_sales", "sales_kpis", "top_clients", "kpi_cube", "dashboard",
              "filter_domains", "product_report", "match_audit", "unmatched_customers", "sales_by",
-             "csv_round_trip", "clerk_performance"]
+             "csv_round_trip", "clerk_performance", "kpi_history", "late_line_report", "bought_together",
+             "delivery_times", "reconcile_names", "product_margin", "warehouse_dashboard"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
