@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _UNCLEAR = regex.compile(r" (?=\s|$)|[\x1c-\x1f\x85]")
 _NEVER = 1 << 40  # the rank of a pair that doesn't merge
-_REMEMBERED = 300_000  # words whose ids a Python worker remembers (about 70 MB)
+_REMEMBERED = 150_000  # words whose ids a Python worker remembers
+_LONGEST = 32  # characters of a remembered word; with the number of words, this bounds the memory (about 40 MB)
+_SLICE = 256  # texts whose tokens are handed on together
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -137,27 +139,24 @@ class WordEncoder:
             words = [first, *[" " + word for word in rest]]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = [word for word in set(words) if word not in self.known]
+        known = self.known
+        new = [word for word in set(words) if word not in known]
         if new:
-            self.known.update(zip(new, [array("I", ids).tobytes() for ids in self.encode(new)]))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+            encoded = dict(zip(new, [array("I", ids).tobytes() for ids in self.encode(new)]))
+            short = {word: ids for word, ids in encoded.items() if len(word) <= _LONGEST}
+            known.update(short)
+            if len(short) < len(encoded):
+                return np.frombuffer(b"".join([encoded[w] if w in encoded else known[w] for w in words]), dtype="<u4")
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
 
 
 def prefix_encoder(vocabulary: Vocabulary) -> WordEncoder:
     """Encodes with :class:`Prefixes`, each match of :data:`SPLIT` on its own."""
-    matches, known = regex.compile(SPLIT).findall, {}
-
-    def ids(part: str) -> list[int]:
-        if part not in known:
-            if len(known) >= _REMEMBERED:
-                known.clear()
-            known[part] = Prefixes(vocabulary, part.encode()).ids()
-        return known[part]
+    matches = regex.compile(SPLIT).findall
 
     def encode(words: list[str]) -> Iterator[list[int]]:
         for word in words:
-            parts = matches(word)
-            yield ids(parts[0]) if len(parts) == 1 else [token for part in parts for token in ids(part)]
+            yield [token for part in matches(word) for token in Prefixes(vocabulary, part.encode()).ids()]
 
     return WordEncoder(encode, vocabulary.tokens)
 
@@ -190,9 +189,10 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, id_col: st
         encoder = once_per_worker(("prefixes", path), lambda: prefix_encoder(Vocabulary(ranks.value)))
         token = encoder.tokens.__getitem__
         for texts in batches:
-            ids = [encoder.ids(text or "") for text in texts]
-            yield pd.DataFrame({"ids": [i.astype(np.int32) for i in ids],
-                                "decoded": [b"".join(map(token, i.tolist())) for i in ids]})
+            for start in range(0, len(texts), _SLICE):
+                ids = [encoder.ids(text or "") for text in texts.iloc[start:start + _SLICE]]
+                yield pd.DataFrame({"ids": [i.astype(np.int32) for i in ids],
+                                    "decoded": [b"".join(map(token, i.tolist())) for i in ids]})
 
     return docs.select(id_col, both(F.col(text_col)).alias("_llm_both")).select(
         id_col, "_llm_both.ids", "_llm_both.decoded")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +30,36 @@ class DigestIndex:
     """The texts seen so far: ``digest`` and ``first_id``, the id that stands for the text.
 
     ``path`` is a folder on shared storage.  Opening a folder that already
-    holds an index continues it, also from another session; ``buckets`` must
-    then be as it was.
+    holds an index continues it, also from another session.  The number of
+    ``buckets`` (by default that of shuffle partitions) is set when the index is
+    made and stored beside it: with another one, digests would be sought in the
+    wrong files.  Asking for another number later is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None):
         self.spark = spark
         self.table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self._stored_buckets(path, buckets)
         location = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest STRING, first_id {id_type}) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'")
 
+    def _stored_buckets(self, path: str, asked: int | None) -> int:
+        setting = f"{path.rstrip('/')}/_buckets"  # readers of a table pass over names that start so
+        try:
+            stored = self.spark.read.schema("buckets int").json(setting).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = None
+        if stored is None:
+            buckets = asked or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("append").json(setting)
+            return buckets
+        if asked not in (None, stored["buckets"]):
+            raise ValueError(f"the index has {stored['buckets']} buckets, not {asked}")
+        return stored["buckets"]
+
     def seen(self) -> DataFrame:
         return self.spark.table(self.table)
 

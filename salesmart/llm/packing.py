@@ -20,12 +20,15 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from salesmart.llm.bpe import WordEncoder, once_per_worker
+from salesmart.llm.bpe import SPLIT, once_per_worker, read_ranks
 from salesmart.operators.materialize import materialize
+from salesmart.session import scratch_path
+
+_SLICE = 256  # texts whose tokens are handed on together
 
 
 def lower_bound(count: np.ndarray, size: int) -> int:
@@ -66,29 +69,25 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return sequence, offset
 
 
-def token_pieces(docs: DataFrame, size: int = 2048, tokenizer_path: str | None = None, end_id: int = 0,
+def token_pieces(docs: DataFrame, size: int = 2048, ranks_path: str | None = None, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents as pieces of at most ``size`` tokens: ``piece``, ``start``, ``length`` and their ``ids``.
 
     A document's ids are followed by ``end_id``.  Only longer ones are cut, and
     then all pieces but the first have ``size`` ids.  Null texts count as empty.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        description = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def encoder() -> WordEncoder:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(description.value)
-        tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+    spark = docs.sparkSession
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = spark.sparkContext.broadcast(read_ranks(spark, path))
 
     @F.pandas_udf("array<int>")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = once_per_worker(("tokenizer", path), encoder)
+        encoding = once_per_worker(("tokens", path), lambda: tiktoken.Encoding(
+            "ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={}))
         for texts in batches:
-            yield pd.Series([np.append(words.ids(text or ""), np.uint32(end_id)).astype(np.int32) for text in texts],
-                            dtype=object)
+            for start in range(0, len(texts), _SLICE):
+                yield pd.Series([np.array([*encoding.encode_ordinary(text or ""), end_id], dtype=np.int32)
+                                 for text in texts.iloc[start:start + _SLICE]], dtype=object)
 
     ids = F.col("_llm_ids")
     first = (F.size(ids) - 1) % size + 1
@@ -131,7 +130,11 @@ def pack(pieces: DataFrame, size: int = 2048, rows_per_task: int = 200_000) -> D
     packed as they come, repeated ones too.  A task holds the lengths of about ``rows_per_task``
     pieces at a time, in every round; the other columns join them at the end.
     """
-    whole = materialize(pieces.drop("sequence_id", "offset").withColumn("_llm_row", F.monotonically_increasing_id()))
+    # Token ids fill most of a row; Parquet stores them in fewer bytes than a checkpoint.
+    path = scratch_path(pieces.sparkSession, "pieces")
+    pieces.drop("sequence_id", "offset").withColumn("_llm_row", F.monotonically_increasing_id()).write.option(
+        "compression", "zstd").parquet(path)
+    whole = pieces.sparkSession.read.parquet(path)
     # At first each piece has a sequence of its own.
     left = whole.select("_llm_row", F.col("length").cast("long").alias("length"),
                         F.col("_llm_row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
@@ -162,10 +165,10 @@ def pack(pieces: DataFrame, size: int = 2048, rows_per_task: int = 200_000) -> D
     return whole.join(places, "_llm_row").drop("_llm_row")
 
 
-def pack_documents(docs: DataFrame, size: int = 2048, tokenizer_path: str | None = None,
+def pack_documents(docs: DataFrame, size: int = 2048, ranks_path: str | None = None,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document, with its place in the packed sequences.
 
     Columns: the id, those of :func:`token_pieces` (its token ids among them), ``sequence_id`` and ``offset``.
     """
-    return pack(token_pieces(docs, size, tokenizer_path, 0, id_col, text_col), size)
+    return pack(token_pieces(docs, size, ranks_path, 0, id_col, text_col), size)
