@@ -3,10 +3,17 @@
 Every window of :data:`WINDOW` bytes is filed under the least hash among the
 shorter strings in it.  Equal windows have equal keys, and neighbouring ones
 mostly share theirs, so a text falls into runs of windows, about thirty to a run.
-Only runs whose key stands for a string that occurs twice can hold repeats.  Their bytes are
-cut out, equal ones merged, and sorted with others of the same key by a suffix array that
-is built by doubling and stops at the window's length.  Equal neighbours
-in it are the repeats; the earliest of them stays.
+
+The texts are read three times, so that little has to move:
+
+1. Count the places behind each key.  A key with a single place has no repeats.
+2. List the runs of the other keys by a digest.  Of runs with equal bytes the first stays and the others go.
+3. Cut out the bytes of runs whose key has different runs, or that may repeat within themselves.
+   They are sorted by a suffix array, built by doubling, that stops at the window's
+   length.  Equal neighbours in it are the repeats; the earliest of them stays.
+
+Which keys matter is told to the tasks by a bitmap of fixed size.  Two keys that
+share a bit only cause work: on a corpus that fills the bitmap, more runs move, and the result is the same.
 
 A string that very many texts hold in different surroundings gives one key more
 runs than a task should sort.  The windows of such a key are compared one by one
@@ -15,53 +22,111 @@ instead, dealt out by their bytes.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import whole_text
-from salesmart.operators.materialize import materialize
+from salesmart.session import scratch_path
 
 WINDOW = 100
 _PART = 32  # bytes hashed together; a power of two
 _LONGEST = 1024  # windows in a run
 _TASK_BYTES = 4 << 20  # text sorted at a time, at about fifty bytes of memory each
+_CHUNK = 1 << 18  # text hashed at a time
+_SLOTS = 1 << 27  # bits in the bitmap of keys: 16 MB
+_PAGE = 1 << 15  # bits that Spark's bitmap functions keep in one value
+_NO_ID = -2 ** 63
+
+
+def _slide(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of every ``width`` neighbours."""
+    step = 1
+    while 2 * step <= width:
+        values, step = pick(values[:-step], values[step:]), 2 * step
+    return pick(values[:step - width], values[width - step:]) if width > step else values
 
 
-def _runs(data: bytes) -> tuple[np.ndarray, ...]:
-    """Key, first and last window start of each run, and how often the text holds the string behind the key."""
-    if len(data) < WINDOW:
-        return (np.zeros(0, dtype=np.int64),) * 4
+def _laid_out(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """Ids of some texts, where each ends when they are laid end to end, and their bytes."""
+    for batch in batches:
+        for _, some in batch.groupby(batch["text"].str.len().cumsum().to_numpy() // _CHUNK):
+            yield some["id"].to_numpy(), some["text"].str.len().cumsum().to_numpy(), b"".join(some["text"])
+
+
+def _keys(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key of each window (0 where it would leave its text), the places behind all keys and the keys they gave."""
     h = (np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     factor, step = 0xD6E8FEB86659FD93, 1
     while step < _PART:
         h = (h[:-step] ^ (h[:-step] >> np.uint64(31))) * np.uint64(factor) + h[step:]
         factor, step = factor * 0xD6E8FEB86659FD93 % (1 << 64), 2 * step
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    h ^= h >> np.uint64(29)
-    every = np.sort(h)
-    spread, step = WINDOW - _PART + 1, 1  # hashes in a window
-    while 2 * step <= spread:
-        h, step = np.minimum(h[:-step], h[step:]), 2 * step
-    if spread > step:
-        h = np.minimum(h[:step - spread], h[spread - step:])
-    edges = np.union1d(np.nonzero(h[1:] != h[:-1])[0] + 1, np.arange(0, len(h), _LONGEST))
-    keys = h[edges]
-    times = np.searchsorted(every, keys, "right") - np.searchsorted(every, keys)
-    return keys.view(np.int64), edges, np.append(edges[1:], len(h)) - 1, times
+    h = np.maximum(h ^ (h >> np.uint64(29)), np.uint64(1))
+    spread = WINDOW - _PART + 1  # hashes in a window
+    keys = _slide(np.minimum, h, spread)
+    keys[(ends[:-1, None] - np.arange(1, WINDOW)).ravel()] = 0
+    # A hash is a key if it equals the greatest key among the windows over it.
+    edge = np.zeros(spread - 1, dtype=np.uint64)
+    places = np.nonzero(h == _slide(np.maximum, np.concatenate([edge, keys, edge]), spread))[0]
+    return keys, places, h[places]
 
 
-def _listed(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"key": k, "low": a, "high": b, "times": n} for k, a, b, n in zip(*(x.tolist() for x in _runs(t.encode())))]
-                      for t in texts])
+def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many places stand behind each key."""
+    for _, ends, data in _laid_out(batches):
+        keys, times = np.unique(_keys(data, ends)[2], return_counts=True)
+        yield pd.DataFrame({"key": keys.view(np.int64), "times": times})
 
 
-def _cut_out(texts: pd.Series, runs: pd.Series) -> pd.Series:
-    return pd.Series([[{"key": r["key"], "low": r["low"], "content": data[r["low"]:r["high"] + WINDOW]} for r in found]
-                      for data, found in zip((t.encode() for t in texts), runs)])
+def _runs(ids: np.ndarray, ends: np.ndarray, data: bytes, bits: np.ndarray) -> tuple[pd.DataFrame, list[bytes]]:
+    """The runs whose key is in the bitmap, and their bytes.
+
+    ``again`` tells whether the text has several places behind the run's key.
+    """
+    keys, places, given = _keys(data, ends)
+    low = np.append(0, np.nonzero(keys[1:] != keys[:-1])[0] + 1)
+    sizes = np.diff(low, append=len(keys))
+    long = np.nonzero(sizes > _LONGEST)[0]
+    if len(long):
+        low = np.union1d(low, np.concatenate([np.arange(low[i], low[i] + sizes[i], _LONGEST) for i in long]))
+        sizes = np.diff(low, append=len(keys))
+    slot = (keys[low] & np.uint64(_SLOTS - 1)).astype(np.int64)
+    kept = (keys[low] != 0) & ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
+    low, sizes = low[kept], sizes[kept] + WINDOW - 1
+    row = np.searchsorted(ends, low, "right")
+
+    def in_text(key: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return key ^ (at.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+    seen, times = np.unique(in_text(given, np.searchsorted(ends, places, "right")), return_counts=True)
+    runs = pd.DataFrame({"key": keys[low].view(np.int64), "id": ids[row], "low": low - np.append(0, ends)[row], "size": sizes,
+                         "again": np.isin(in_text(keys[low], row), seen[times > 1])})
+    return runs, [data[a:a + n] for a, n in zip(low.tolist(), sizes.tolist())]
+
+
+def _bitmap(keys: DataFrame) -> Broadcast:
+    """The bits of all ``key``s, for every task: :data:`_SLOTS` bits however many keys there are."""
+    slot = F.col("key").bitwiseAND(F.lit(_SLOTS - 1))
+    pages = keys.groupBy(F.shiftright(slot, _PAGE.bit_length() - 1).alias("page")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(_PAGE - 1))).alias("bits"))
+    bits = np.zeros((_SLOTS // _PAGE, _PAGE // 8), dtype=np.uint8)
+    for page in pages.toLocalIterator():
+        bits[page["page"]] = np.frombuffer(page["bits"], dtype=np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back: smaller there than a checkpoint."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _later_windows(group: pd.DataFrame) -> pd.DataFrame:
@@ -77,14 +142,14 @@ def _later_windows(group: pd.DataFrame) -> pd.DataFrame:
         pairs = rank[:-length] * (int(rank.max()) + 1) + rank[length:]
         rank, length = np.unique(pairs, return_inverse=True)[1], 2 * length
     window = rank[at] * (int(rank.max()) + 1) + rank[at + WINDOW - length]
-    ids, start = group["id"].fillna(-2 ** 63).to_numpy(dtype=np.int64)[row], group["low"].to_numpy()[row] + inside
+    ids, start = group["id"].to_numpy()[row], group["low"].to_numpy()[row] + inside
     order = np.lexsort((start, ids, window))
     later = order[1:][window[order[1:]] == window[order[:-1]]]
     later.sort()
     first = np.ones(len(later), dtype=bool)
     first[1:] = (row[later[1:]] != row[later[:-1]]) | (later[1:] != later[:-1] + 1)
     last = np.append(first[1:], True)[:len(later)]
-    return pd.DataFrame({"id": group["id"].to_numpy()[row[later[first]]], "low": start[later[first]],
+    return pd.DataFrame({"id": ids[later[first]], "low": start[later[first]],
                          "end": start[later[last]] + WINDOW})
 
 
@@ -97,7 +162,7 @@ def _later_by_window(runs: DataFrame) -> DataFrame:
     first = windows.groupBy("window").agg(F.min(F.struct("id", "low")).alias("first")).select(
         F.col("first.id").alias("_id"), F.col("first.low").alias("_low"))
     return windows.select("id", "low").join(
-        first, F.col("id").eqNullSafe(F.col("_id")) & (F.col("low") == F.col("_low")), "left_anti").select(
+        first, (F.col("id") == F.col("_id")) & (F.col("low") == F.col("_low")), "left_anti").select(
         "id", "low", (F.col("low") + WINDOW).alias("end"))
 
 
@@ -108,41 +173,54 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     in a document with a smaller id (an integer; null comes first), or further up in the same
     one.  Strings are judged on the texts as given.  Null texts are empty.  Ids
     should be unique: rows that share one are taken as one document, and a span found in one goes from all.
-    Other columns are left out.
+    Other columns are left out.  Runs count as equal when their keys and digests, 128 bits in all, agree.
     """
-    listed = F.pandas_udf(_listed, "array<struct<key:long,low:int,high:int,times:int>>")
-    cut_out = F.pandas_udf(_cut_out, "array<struct<key:long,low:int,content:binary>>")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
-    runs = texts.where(F.octet_length("text") >= WINDOW).select("id", F.inline(listed("text")))
-    repeated = runs.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1").select("key")
-    by_text = runs.join(repeated, "key").groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("key", "low", "high")).alias("runs"))
-    found = materialize(texts.join(by_text, F.col("id").eqNullSafe(F.col("of"))).select(
-        "id", F.inline(cut_out("text", "runs"))))
-    # Of runs with equal bytes only the first is compared further; the others go whole.
-    distinct = materialize(found.groupBy("key", "content").agg(F.min(F.struct("id", "low")).alias("first"))
-                           .select("key", "content", "first.id", "first.low"))
-    places = distinct.select(F.col("id").alias("_id"), F.col("low").alias("_low"))
-    copies = found.join(places, F.col("id").eqNullSafe(F.col("_id")) & (F.col("low") == F.col("_low")), "left_anti") \
-        .select("id", "low", (F.col("low") + F.octet_length("content")).alias("end"))
-    sizes = distinct.groupBy("key").agg(F.sum(F.octet_length("content")).alias("bytes"))
-    large = materialize(sizes.where(F.col("bytes") > _TASK_BYTES).select("key"))
-    later = []
+    texts = docs.select(F.col(id_col).cast("long").alias("given"), F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
+                        whole_text(text_col).cast("binary").alias("text"))
+    long = texts.where(F.octet_length("text") >= WINDOW).select("id", "text")
+    repeated = _bitmap(long.mapInPandas(_places, "key long, times long").groupBy("key").agg(F.sum("times").alias("n"))
+                       .where("n > 1"))
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for laid in _laid_out(batches):
+            runs, contents = _runs(*laid, repeated.value)
+            digests = b"".join(hashlib.blake2b(c, digest_size=8).digest() for c in contents)
+            yield runs.assign(digest=np.frombuffer(digests, dtype=np.int64))
+
+    found = _stored(long.mapInPandas(listed, "key long, digest long, id long, low int, size int, again boolean"), "runs")
+    first = found.groupBy("key", "digest").agg(F.min(F.struct("id", "low")).alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = found.join(first.where("n > 1"), ["key", "digest"]).where(F.struct("id", "low") != F.col("first")).select(
+        "id", "low", (F.col("low") + F.col("size")).alias("end"))
+    several = _stored(found.groupBy("key").agg(
+        F.min("digest").alias("a"), F.max("digest").alias("b"), F.max("again").alias("again"), F.sum("size").alias("bytes"))
+        .where("again or a <> b").select("key", "bytes"), "keys")
+    compared = _bitmap(several)
+
+    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for laid in _laid_out(batches):
+            runs, contents = _runs(*laid, compared.value)
+            yield runs[["key", "id", "low"]].assign(content=contents)
+
+    distinct = long.mapInPandas(cut_out, "key long, id long, low int, content binary").groupBy("key", "content").agg(
+        F.min(F.struct("id", "low")).alias("first")).select("key", "content", "first.id", "first.low")
+    later, large = [], several.where(F.col("bytes") > _TASK_BYTES).select("key")
     if not large.isEmpty():
         # At most one key of eight bytes for every _TASK_BYTES of text.
+        distinct = _stored(distinct, "contents")
         later.append(_later_by_window(distinct.join(F.broadcast(large), "key", "left_semi")))
         distinct = distinct.join(F.broadcast(large), "key", "left_anti")
-    total = distinct.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    total = several.where(F.col("bytes") <= _TASK_BYTES).agg(F.sum("bytes")).first()[0] or 0
     parts = max(1, -(-total // _TASK_BYTES))
     later.append(distinct.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("part").applyInPandas(
         _later_windows, "id long, low int, end int"))
-    spans = reduce(DataFrame.unionByName, later, copies).groupBy(F.col("id").alias("of")).agg(
+    spans = reduce(DataFrame.unionByName, later, copies).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("low", "end"))).alias("spans"))
 
     @F.pandas_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, spans):
-            data, kept, end, count = text.encode(), [], 0, 0
+        for data, found in zip(texts, spans):
+            kept, end, count = [], 0, 0
             for span in found if found is not None else ():
                 if span["low"] > end or not count:
                     kept.append(data[end:span["low"]])
@@ -152,6 +230,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows.append((len(data), len(data) - len(kept), count, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, F.col("id").eqNullSafe(F.col("of")), "left").select(
-        F.col("id").alias(id_col), without("text", "spans").alias("out")).select(id_col, "out.*")
-
+    return texts.join(spans, "id", "left").select(
+        F.col("given").alias(id_col), without("text", "spans").alias("out")).select(id_col, "out.*")
