@@ -131,19 +131,23 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def _later_windows(group: pd.DataFrame) -> pd.DataFrame:
     """The windows of a group that equal an earlier one, as spans of bytes: ``id``, ``low``, ``end``."""
+    group = group.sort_values(["id", "low"])  # so that windows stand in order
     sizes = group["content"].str.len().to_numpy()
     windows = sizes - WINDOW + 1
     row = np.repeat(np.arange(len(group)), windows)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = (np.cumsum(sizes) - sizes)[row] + inside
-    # Ranks of all strings of 1, 2, 4 ... bytes; two overlapping ones make up a window.
-    rank, length = np.frombuffer(b"".join(group["content"]), dtype=np.uint8).astype(np.int64), 1
+    # Ranks of all strings of 8, 16, 32 ... bytes; two overlapping ones make up a window.  Eight bytes fit one number.
+    rank, length = np.frombuffer(b"".join(group["content"]), dtype=np.uint8).astype(np.uint64), 1
+    while length < 8:
+        rank, length = rank[:-length] << np.uint64(8 * length) | rank[length:], 2 * length
+    rank = np.unique(rank, return_inverse=True)[1]
     while 2 * length <= WINDOW:
         pairs = rank[:-length] * (int(rank.max()) + 1) + rank[length:]
         rank, length = np.unique(pairs, return_inverse=True)[1], 2 * length
     window = rank[at] * (int(rank.max()) + 1) + rank[at + WINDOW - length]
     ids, start = group["id"].to_numpy()[row], group["low"].to_numpy()[row] + inside
-    order = np.lexsort((start, ids, window))
+    order = np.argsort(window, kind="stable")
     later = order[1:][window[order[1:]] == window[order[:-1]]]
     later.sort()
     first = np.ones(len(later), dtype=bool)
