@@ -14,13 +14,14 @@ A lane holds a total weight below 2**31, which no text within Spark's 2 GB reach
 with terms of its own length.
 
 :func:`near_fingerprints` finds all fingerprints within some bits of others:
-cut into one block more than that, two such fingerprints share a whole block.
-Each block in turn leads a table of all fingerprints, and is looked up there.
+cut into some blocks more than that, two such fingerprints share as many whole blocks.
+Each choice of that many blocks leads a table of all fingerprints, and is looked up there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 _LANES = (1 << 32) + 1
 _LOW = (1 << 32) - 1
 
+MAX_RADIUS = 12  # 455 tables
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: A run of white space: space and the control characters 9 to 13.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -110,29 +113,48 @@ def differing_bits(a: str, b: str) -> Column:
             + F.bit_count(F.col(f"{a}.fp1").bitwiseXOR(F.col(f"{b}.fp1"))))
 
 
+def block_tables(radius: int) -> tuple[list[tuple[int, int]], list[tuple[int, ...]]]:
+    """Blocks of a 128-bit fingerprint, as masks of both halves, and the choices of blocks that lead a table each.
+
+    Cut into ``radius`` + k blocks, two fingerprints within ``radius`` bits agree in k of them.
+    k is the least number whose blocks hold 24 bits, so that few unrelated fingerprints meet.
+    """
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"the radius is from 0 to {MAX_RADIUS} bits: beyond it the tables become too many")
+    k = next(k for k in range(1, 128) if 128 * k >= 24 * (radius + k))
+    edges = [128 * i // (radius + k) for i in range(radius + k + 1)]
+
+    def signed(mask: int) -> int:
+        return mask - (1 << 64) if mask >> 63 else mask
+
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [(signed(m & (1 << 64) - 1), signed(m >> 64)) for m in masks], list(combinations(range(radius + k), k))
+
+
 def near_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = 3) -> DataFrame:
-    """How many rows of ``corpus`` lie within ``radius`` (0 to 3) bits of each fingerprint in ``queries``.
+    """How many rows of ``corpus`` lie within ``radius`` bits of each fingerprint in ``queries``.
 
     Both have ``fp0`` and ``fp1``.  Returns the distinct query fingerprints that
     have any neighbour, with ``n_near``.  Equal fingerprints are looked up and
-    listed once, with their number.
+    listed once, with their number.  ``radius`` is :data:`MAX_RADIUS` at most.
     """
-    if not 0 <= radius <= 3:
-        raise ValueError("the fingerprint has four blocks of 32 bits, for a radius of at most 3")
-
-    def blocks(row: str) -> list[Column]:
-        return [part for half in ("fp0", "fp1") for part in (
-            F.col(f"{row}.{half}").bitwiseAND(F.lit(_LOW)), F.shiftrightunsigned(F.col(f"{row}.{half}"), 32))]
+    blocks, choices = block_tables(radius)
 
     def tables(df: DataFrame, row: str) -> DataFrame:
-        return df.select("*", F.posexplode(F.array(*blocks(row))).alias("table", "block"))
+        led = [F.struct(F.lit(n).alias("table"), F.lit(chosen[-1]).alias("last"), *[
+            F.col(f"{row}.{half}").bitwiseAND(F.lit(sum(blocks[b][i] for b in chosen)).cast("long")).alias(f"lead{i}")
+            for i, half in enumerate(("fp0", "fp1"))]) for n, chosen in enumerate(choices)]
+        return df.select("*", F.inline(F.array(*led)))
 
     asked = tables(queries.select(F.struct("fp0", "fp1").alias("q")).distinct(), "q")
-    held = tables(corpus.groupBy(F.struct("fp0", "fp1").alias("c")).agg(F.count(F.lit(1)).alias("rows")), "c")
-    # A pair that shares several blocks counts in the first of their tables only.
-    first = F.lit(0)
-    for k, (mine, other) in reversed(list(enumerate(zip(blocks("q"), blocks("c"))))):
-        first = F.when(mine == other, F.lit(k)).otherwise(first)
-    near = asked.join(held, ["table", "block"]).where(
-        (differing_bits("q", "c") <= radius) & (F.col("table") == first))
+    held = tables(corpus.groupBy(F.struct("fp0", "fp1").alias("c")).agg(F.count(F.lit(1)).alias("rows")), "c").drop("last")
+    # A pair that meets in several tables counts only in that of the first blocks in which it agrees.
+    agreeing = F.lit(0)
+    for b, masks in enumerate(blocks):
+        same = (F.col("last") >= b)
+        for half, mask in zip(("fp0", "fp1"), masks):
+            same &= F.col(f"q.{half}").bitwiseXOR(F.col(f"c.{half}")).bitwiseAND(F.lit(mask).cast("long")) == 0
+        agreeing += same.cast("int")
+    near = asked.join(held, ["table", "lead0", "lead1"]).where(
+        (differing_bits("q", "c") <= radius) & (agreeing == len(choices[0])))
     return near.groupBy("q").agg(F.sum("rows").alias("n_near")).select("q.fp0", "q.fp1", "n_near")

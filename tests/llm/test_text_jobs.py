@@ -114,6 +114,21 @@ def test_fingerprints_and_search(docs, none):
     assert simhash.document_fingerprints(none).count() == 0
 
 
+@pytest.mark.parametrize("radius", [0, 4, 8])
+def test_search_finds_all_fingerprints_within_any_radius(spark, radius):
+    # Random fingerprints, each with copies in which up to 11 bits are flipped.
+    rng, values = np.random.default_rng(5), []
+    for _ in range(15):
+        value = int.from_bytes(rng.bytes(16), "little")
+        values += [value ^ sum(1 << int(b) for b in rng.choice(128, flips, replace=False)) for flips in (0, 0, 1, 2, 4, 5, 7, 8, 9, 11)]
+    halves = [tuple(int.from_bytes(v.to_bytes(16, "little")[i:i + 8], "little", signed=True) for i in (0, 8)) for v in values]
+    table = spark.createDataFrame(halves, "fp0 long, fp1 long")
+    got = {(r.fp0, r.fp1): r.n_near for r in simhash.near_fingerprints(table, table, radius).collect()}
+    assert got == {h: sum((v ^ w).bit_count() <= radius for w in values) for h, v in zip(halves, values)}
+    with pytest.raises(ValueError):
+        simhash.near_fingerprints(table, table, simhash.MAX_RADIUS + 1)
+
+
 def test_weighted_majority(spark):
     rng = np.random.default_rng(3)
     terms = [(int(k), int(h), int(w)) for k, h, w in
