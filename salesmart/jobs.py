@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.materialize import materialize
-from salesmart.plans import audit, augment, etl, history, stored
+from salesmart.plans import audit, augment, etl, history, outlook, quarantine, stored
 from salesmart.plans import orders as baskets
 from salesmart.plans import products as prod
 from salesmart.plans import sales as dash
@@ -389,3 +389,22 @@ def reconcile_names(spark: SparkSession, folder: str) -> DataFrame:
 def product_margin(spark: SparkSession, folder: str) -> DataFrame:
     matrix = prod.product_matrix(prod.product_lines(_sales(spark, folder, clients=False)))
     return prod.product_margin(matrix, read_export(spark, folder, "product_catalog"))
+
+
+# ------------------------------------------------------------------- planning
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.customer_segments(_view(spark, folder, categories=False))
+
+
+def revenue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.revenue_changes(_sales(spark, folder, clients=False))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.demand_forecast(read_export(spark, folder, "order_lines"), read_export(spark, folder, "order_headers"))
+
+
+def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse without faulty lines and report those."""
+    return quarantine.quarantine_load(spark, _exports(spark, folder), warehouse_root(spark))[1]

@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff, duck_connection
 from salesmart import jobs
-from salesmart.plans import audit, augment, history, orders, products, sales, star
+from salesmart.plans import audit, augment, history, orders, outlook, products, quarantine, sales, star
 
 CASES = {
     "distinct_products": (jobs.distinct_products, star.DISTINCT_PRODUCTS_SQL),
@@ -65,6 +65,9 @@ CASES = {
     "delivery_times": (jobs.delivery_times, orders.DELIVERY_TIMES_SQL),
     "reconcile_names": (jobs.reconcile_names, audit.RECONCILE_NAMES_SQL),
     "product_margin": (jobs.product_margin, products.PRODUCT_MARGIN_SQL),
+    "customer_segments": (jobs.customer_segments, outlook.CUSTOMER_SEGMENTS_SQL),
+    "revenue_changes": (jobs.revenue_changes, outlook.REVENUE_CHANGES_SQL),
+    "quarantine_load": (jobs.quarantine_load, quarantine.QUARANTINE_LOAD_SQL),
     "warehouse_dashboard": (jobs.warehouse_dashboard, sales.DASHBOARD_SQL),
     "warehouse_product_report": (jobs.warehouse_product_report, products.PRODUCT_REPORT_SQL),
 }
@@ -74,7 +77,8 @@ CASES = {
 ODD_CASES = ["dim_product", "fact_sales", "sales_kpis", "top_clients", "kpi_cube", "dashboard",
              "filter_domains", "product_report", "match_audit", "unmatched_customers", "sales_by",
              "csv_round_trip", "clerk_performance", "kpi_history", "late_line_report", "bought_together",
-             "delivery_times", "reconcile_names", "product_margin", "warehouse_dashboard"]
+             "delivery_times", "reconcile_names", "product_margin", "warehouse_dashboard",
+             "customer_segments", "revenue_changes", "quarantine_load"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
