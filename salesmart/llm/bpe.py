@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _UNCLEAR = regex.compile(r" (?=\s|$)|[\x1c-\x1f\x85]")
 _NEVER = 1 << 40  # the rank of a pair that doesn't merge
-_REMEMBERED = 150_000  # words whose ids a Python worker remembers
-_LONGEST = 32  # characters of a remembered word; with the number of words, this bounds the memory (about 40 MB)
-_SLICE = 256  # texts whose tokens are handed on together
+_REMEMBERED = 150_000  # words in each of the two tables of remembered ids
+_LONGEST = 32  # characters of a remembered word; with the number of words, this bounds the memory (about 80 MB)
+_SLICE = 1 << 20  # characters of text encoded and handed on together
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -126,37 +126,61 @@ class WordEncoder:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]],
                  tokens: dict[int, bytes] | None = None):
-        self.encode, self.tokens, self.known = encode, tokens, {}
+        self.encode, self.tokens = encode, tokens
+        #: Ids of recent words, and of those before them: frequent words stay.
+        self.known, self.older = {}, {}
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers."""
-        if not text:
-            return np.zeros(0, dtype="<u4")
-        if _UNCLEAR.search(text):
-            words = regex.split(r"(?V1)(?= [^\s\x1c-\x1f\x85])", text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
+        return self.all_ids([text])[0]
+
+    def all_ids(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text; words that are new to all of them are encoded together."""
+        split = [self._words(text) for text in texts]
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = [word for word in set(words) if word not in known]
-        if new:
-            encoded = dict(zip(new, [array("I", ids).tobytes() for ids in self.encode(new)]))
-            short = {word: ids for word, ids in encoded.items() if len(word) <= _LONGEST}
-            known.update(short)
-            if len(short) < len(encoded):
-                return np.frombuffer(b"".join([encoded[w] if w in encoded else known[w] for w in words]), dtype="<u4")
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
+            self.older, self.known = self.known, {}
+        known, new = self.known, []
+        for word in set().union(*split).difference(known):
+            if word in self.older:
+                known[word] = self.older[word]
+            else:
+                new.append(word)
+        known.update(zip(new, [array("I", ids).tobytes() for ids in self.encode(new)]))
+        out = [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
+        for word in new:
+            if len(word) > _LONGEST:
+                del known[word]
+        return out
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        if _UNCLEAR.search(text):
+            return regex.split(r"(?V1)(?= [^\s\x1c-\x1f\x85])", text)
+        first, *rest = text.split(" ")
+        return [first, *[" " + word for word in rest]]
 
 
 def prefix_encoder(vocabulary: Vocabulary) -> WordEncoder:
-    """Encodes with :class:`Prefixes`, each match of :data:`SPLIT` on its own."""
+    """Encodes with :class:`Prefixes`, each match of :data:`SPLIT` on its own.
+
+    Matches are taken in sorted order, so that each keeps the stored tokens of
+    the prefix that it shares with the one before.
+    """
     matches = regex.compile(SPLIT).findall
 
     def encode(words: list[str]) -> Iterator[list[int]]:
-        for word in words:
-            yield [token for part in matches(word) for token in Prefixes(vocabulary, part.encode()).ids()]
+        split = [matches(word) for word in words]
+        ids, prefixes = {}, Prefixes(vocabulary)
+        for part in sorted(set().union(*split)):
+            data, shared = part.encode(), 0
+            for old, new in zip(prefixes.data, data):
+                if old != new:
+                    break
+                shared += 1
+            prefixes.replace(shared, len(prefixes.data), data[shared:])
+            ids[part] = prefixes.ids()
+        for parts in split:
+            yield ids[parts[0]] if len(parts) == 1 else [token for part in parts for token in ids[part]]
 
     return WordEncoder(encode, vocabulary.tokens)
 
@@ -189,8 +213,9 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, id_col: st
         encoder = once_per_worker(("prefixes", path), lambda: prefix_encoder(Vocabulary(ranks.value)))
         token = encoder.tokens.__getitem__
         for texts in batches:
-            for start in range(0, len(texts), _SLICE):
-                ids = [encoder.ids(text or "") for text in texts.iloc[start:start + _SLICE]]
+            texts = texts.fillna("")
+            for _, some in texts.groupby(texts.str.len().cumsum().to_numpy() // _SLICE):
+                ids = encoder.all_ids(some)
                 yield pd.DataFrame({"ids": [i.astype(np.int32) for i in ids],
                                     "decoded": [b"".join(map(token, i.tolist())) for i in ids]})
 
