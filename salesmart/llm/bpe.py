@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _UNCLEAR = regex.compile(r" (?=\s|$)|[\x1c-\x1f\x85]")
 _NEVER = 1 << 40  # the rank of a pair that doesn't merge
-_REMEMBERED = 150_000  # words in each of the two tables of remembered ids
-_LONGEST = 32  # characters of a remembered word; with the number of words, this bounds the memory (about 80 MB)
-_SLICE = 1 << 20  # characters of text encoded and handed on together
+_REMEMBERED = 250_000  # words in each of the two tables of remembered ids
+_LONGEST = 32  # characters of a remembered word; with the number of words, this bounds the memory (about 120 MB)
+_PAIRS = 1_000_000  # pairs of tokens of which a Python worker remembers whether they fit (about 90 MB)
+_SLICE = 1 << 21  # characters of text encoded and handed on together
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -70,7 +71,7 @@ class Vocabulary:
     def fits(self, left: int, right: int) -> bool:
         """Whether BPE gives just these two tokens for their joined bytes (a negative ``left``: just ``right``)."""
         pair = [self.tokens[token] for token in (left, right) if token >= 0]
-        if len(self.known) >= _REMEMBERED:
+        if len(self.known) >= _PAIRS:
             self.known.clear()
         self.known[(left << 32) + right] = fit = self._merged(b"".join(pair)) == pair
         return fit
