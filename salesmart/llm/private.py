@@ -6,7 +6,8 @@ patterns and the values they stand before make a graph, over which scores run
 to and fro: a pattern is as good for a kind as the values behind it, and a
 value as good as the patterns before it.  Values with good scores teach further
 patterns in the next round.  Patterns that stay reliable name
-further values that have none of the known forms.
+further values that have none of the known forms: e-mail addresses without a
+dot, and numbers, also those in several groups of digits.
 
 Only built-in SQL functions are used.  A text is cut once by each expression,
 into the matches and what lies between them; positions are sums of lengths.
@@ -30,8 +31,11 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words with a digit or an @, from their first character.
-_WORD = r"(?:\G|(?<=[\s\"=:]))[^\s\"=:0-9@]*+[0-9@][^\s\"=:]*+"
+_DIGIT = r"[^\s\"=:0-9@]*+[0-9]"  # the next digit of a word
+#: Words with an @ or with four digits, from their first character.  Groups of digits parted by single spaces count as one word.
+_WORD = (r"(?:\G|(?<=[\s\"=:]))(?:[^\s\"=:@]*+@[^\s\"=:]*+"
+         rf"|(?={_DIGIT}(?:(?:(?<=[0-9])\x20(?=[0-9]))?+{_DIGIT}){{3}})[^\s\"=:]++"
+         r"(?:(?<=[0-9])\x20[0-9][0-9-]*+(?![^\s\"=:]*+[0-9@]))*+)")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _KINDS = [*FORMS, "word"]
 
@@ -47,6 +51,12 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _may_be(kind: Column, value: Column) -> Column:
+    """Whether an identifier-like word can be of a kind: an e-mail address has an @ within, all others have digits."""
+    return F.when(kind == _KINDS.index("email"), value.rlike(r"[^@]@[^@]")).otherwise(
+        ~value.contains("@") & (F.char_length(F.regexp_replace(value, "[^0-9]", "")) >= 4))
+
+
 def _cut(text: Column, kind: str) -> Column:
     """The matches of a kind, each with the text before it since the last one; then the rest of the text."""
     pattern = F.lit(FORMS.get(kind, _WORD))
@@ -88,7 +98,7 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _unknown_words(found: DataFrame) -> DataFrame:
-    """Identifier-like words of four digits or more that overlap no known case."""
+    """Identifier-like words that overlap no known case."""
     word = len(FORMS)
     # For each word, how far the known cases that start before its end reach; both run in text order.
     before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,8 +107,7 @@ def _unknown_words(found: DataFrame) -> DataFrame:
         "reach": F.max(F.when(F.col("kind") < word, F.col("end"))).over(before),
         "next": F.first(F.when(F.col("kind") < word, F.col("start")), ignorenulls=True).over(after)})
     return marked.where((F.col("kind") == word) & (F.coalesce("reach", F.lit(0)) <= F.col("start"))
-                        & F.coalesce(F.col("next") >= F.col("end"), F.lit(True))
-                        & (F.char_length(F.regexp_replace("value", "[^0-9]", "")) >= 4)).drop("reach", "next")
+                        & F.coalesce(F.col("next") >= F.col("end"), F.lit(True))).drop("reach", "next")
 
 
 def learn_patterns(known: DataFrame, unknown: DataFrame, rounds: int = 3, least_score: float = 0.8,
@@ -126,7 +135,7 @@ def learn_patterns(known: DataFrame, unknown: DataFrame, rounds: int = 3, least_
             .otherwise((F.col("seed") == F.col("kind")).cast("double")).alias("score"))
         patterns = materialize(pairs.groupBy("context", "kind").agg(F.avg("score").alias("score")))
         if step < rounds:
-            values = materialize(others.join(patterns, "context").groupBy("value", "kind")
+            values = materialize(others.join(patterns, "context").where(_may_be(F.col("kind"), F.col("value"))).groupBy("value", "kind")
                                  .agg(F.avg("score").alias("by_pattern")))
     return patterns.where(F.col("score") >= least_score).groupBy("context").agg(
         F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
@@ -142,7 +151,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = materialize(_found(docs, id_col, text_col))
     known, unknown = found.where(F.col("kind") < len(FORMS)), materialize(_unknown_words(found))
     patterns = materialize(learn_patterns(known, unknown))
-    learned = unknown.drop("kind").join(patterns, "context")
+    learned = unknown.drop("kind").join(patterns, "context").where(_may_be(F.col("kind"), F.col("value")))
     names = F.array(*map(F.lit, FORMS))
     spans = known.withColumn("learned", F.lit(False)).unionByName(learned.withColumn("learned", F.lit(True))).select(
         F.col("id").alias(id_col), F.get(names, F.col("kind")).alias("kind"), "start", "end", "learned")
@@ -162,8 +171,8 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         def clean(m: Column) -> Column:
             value, gap = m["value"], m["gap"]
             if kind == "word":
-                announced = F.get(F.array(*[F.lit(f"<{n}>") for n in names]), F.try_element_at(F.col("_llm_learned"), _context(gap)))
-                new = F.when(F.char_length(F.regexp_replace(value, "[^0-9]", "")) >= 4, announced)
+                announced = F.try_element_at(F.col("_llm_learned"), _context(gap))
+                new = F.when(_may_be(announced, value), F.get(F.array(*[F.lit(f"<{n}>") for n in names]), announced))
             else:
                 new = F.when(value.isNotNull() & _valid(kind, value), F.lit(f"<{kind}>"))
             return F.concat(gap, F.coalesce(new, value, F.lit("")))

@@ -324,6 +324,20 @@ def test_personal_data_by_form_and_by_context(spark, none):
     assert private.redact(none).count() == 0
 
 
+def test_contexts_find_addresses_without_a_dot_and_grouped_numbers(spark):
+    # Made-up addresses and numbers, none of them a person's.
+    texts = ["write to mail anna@intranet today", "mail 20250 letters", "tel2: 0171 5550123 or later", "tel2: 030 555-0199",
+             "tel2: me@home", "in 2019 12 of 10.0.0.1", "tel2: 12 times",
+             *[f"mail user{n}@example.com" for n in range(12)], *[f"tel2: +1 555 010 {n}" for n in range(1000, 1012)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans, _ = private.personal_data(docs)
+    assert {(r.doc_id, r.kind, texts[r.doc_id][r.start:r.end]) for r in spans.where("learned").collect()} == {
+        (0, "email", "anna@intranet"), (2, "phone", "0171 5550123"), (3, "phone", "030 555-0199")}
+    clean = {r.doc_id: r.text for r in private.redact(docs).collect()}
+    assert [clean[i] for i in range(7)] == [
+        "write to mail <email> today", texts[1], "tel2: <phone> or later", "tel2: <phone>", texts[4], "in 2019 12 of <ip>", texts[6]]
+
+
 def test_values_found_by_a_pattern_teach_further_ones(spark):
     # Made-up numbers: "badge" stands before phones and tags, "locker" only before the same tags.
     known = spark.createDataFrame([("badge", f"+1 555 {n}", 3) for n in range(1000, 1060)], "context string, value string, kind int")
