@@ -291,9 +291,9 @@ def reassign_countries(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- streaming
 
 def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    schema = read_export(spark, folder, "order_lines").schema
     # A glob: the file source needs a folder or a pattern, not a plain file.
-    return streaming.read_line_stream(spark, f"{folder.rstrip('/')}/order_lines.parque[t]", schema)
+    path = f"{folder.rstrip('/')}/order_lines.parque[t]"
+    return streaming.read_line_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def streaming_fact_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.functions.cleaning import clean_currency
+from salesmart.functions.cleaning import clean_currency, trim_headers
 from salesmart.operators.materialize import materialize
 from salesmart.operators.numbering import number_rows
 from salesmart.plans import sales as dash
@@ -36,11 +36,15 @@ LINE_COLUMNS = ["line_id", "order_id", "product", "quantity", "unit_price"]
 
 def read_line_stream(spark: SparkSession, path: str, schema: StructType,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Order lines as a file stream (Parquet files under ``path``)."""
+    """Order lines as a file stream (Parquet files under ``path``).
+
+    ``schema`` has the column names as the files spell them; the stream's names
+    have no outer white space.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return trim_headers(reader.parquet(path))
 
 
 def prepared_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -64,3 +64,16 @@ def test_replayed_epoch_is_written_once(spark, scratch):
     handle(batch, 0)
     handle(batch, 1)
     assert store.read("t", "k long, v string").count() == 2
+
+
+def test_streamed_lines_with_padded_headers_keep_their_values(spark, small, scratch):
+    lines = Exports.from_folder(spark, small).order_lines.limit(20)
+    padded = lines.toDF(*[f" {name} " for name in lines.columns])
+    source = os.path.join(scratch, "padded")
+    padded.write.parquet(source)
+    stream = streaming.read_line_stream(spark, source, padded.schema)
+    assert stream.columns == lines.columns
+    out = os.path.join(scratch, "read")
+    stream.writeStream.format("parquet").option("checkpointLocation", out + "_checkpoint").trigger(
+        availableNow=True).start(out).awaitTermination()
+    assert spark.read.parquet(out).where("line_id IS NOT NULL AND order_id IS NOT NULL").count() == 20
