@@ -35,18 +35,22 @@ def _number(name: str) -> int:
     return zlib.crc32(name.encode("utf-8", "replace")) % WIDTH
 
 
-@lru_cache(maxsize=200_000)
 def _word_features(word: str) -> tuple[int, ...]:
     """The word itself and its beginnings, which its inflected forms share."""
     bare = word.lower().strip(_MARKS)
     return _number(bare), *[_number(f"{n} {bare[:n]}") for n in (5, 7) if len(bare) > n]
 
 
+_remembered = lru_cache(maxsize=200_000)(_word_features)
+_LONGEST = 64  # characters of a remembered word, so that texts without spaces don't fill the memory
+
+
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers, ascending, and their values."""
     words = (text or "").split()
     distinct = set(words)
-    out = Counter(chain.from_iterable(map(_word_features, distinct)))
+    out = Counter(chain.from_iterable(
+        _remembered(word) if len(word) <= _LONGEST else _word_features(word) for word in distinct))
     style = Counter(word[-1] if not word[-1].isalnum() else "A" if word.isupper() else "a" for word in words)
     style["distinct"] = len(distinct)
     for name, count in style.items():
