@@ -118,7 +118,13 @@ def sales_kpis(view: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD,
     Lines are summed per order first (a partial aggregate per task), then
     one small global aggregate runs over the order totals.
     """
-    return order_totals(view).agg(*_kpi_aggregates(F.col("total"), threshold, tax_rate))
+    return kpis_of_totals(order_totals(view), threshold, tax_rate)
+
+
+def kpis_of_totals(totals: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD,
+                   tax_rate: Decimal = TAX_RATE) -> DataFrame:
+    """:func:`sales_kpis` from a table with each order's ``total``."""
+    return totals.agg(*_kpi_aggregates(F.col("total"), threshold, tax_rate))
 
 
 def revenue_trend(view: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ accounts and the catalogue are read whole.  Every query:
   loses a batch nor writes one twice.
 
 Running totals live in Spark's state store (RocksDB when configured):
-order totals for the KPIs (a custom stateful operator that also reports
-each order's previous total), revenue per timestamp for the trend.  Late
+order totals for the KPIs, revenue per timestamp for the trend.  Late
 lines of old orders simply update those keys; nothing is dropped, so no
 watermark is set and the state grows with the number of orders and
 timestamps, not with lines.
@@ -129,78 +128,39 @@ def read_dim_product(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ KPIs
 
-# Money in the running totals is held as whole units of 1/10,000 (the
-# scale of decimal(19,4)), so sums stay exact in 64-bit integers.
-_UNITS = 10_000
-_DELTA_SCHEMA = ("revenue_units long, high_value_orders long, high_value_units long, "
-                 "total_orders long")
+_TOTALS_SCHEMA = "order_id long, total decimal(38,4)"
+
+
+def running_order_totals(stream: DataFrame, order_side: DataFrame) -> DataFrame:
+    """Each order's total so far, as a streaming aggregate (null if no line has an amount)."""
+    return _sold(stream, order_side).groupBy("order_id").agg(
+        F.sum("sales_amount").cast("decimal(38,4)").alias("total"))
 
 
 def stream_order_totals(spark: SparkSession, stream: DataFrame, orders: DataFrame,
-                        customers: DataFrame, root: str, checkpoint: str,
-                        threshold: int = 500):
-    """Start keeping the KPIs current from running order totals.
-
-    Each order's total lives in Spark's state store, keyed by order id
-    (``applyInPandasWithState``); a batch emits, for every order it touched,
-    the total before and after.  From those pairs the batch commits one row
-    of KPI changes: revenue added, orders crossing the threshold either way,
-    the high-value base moving with them, new orders.  A late line of an
-    old order therefore moves that order across the threshold correctly, and
-    each batch costs in proportion to its own lines.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here, not at module level, so it travels to the Python workers
-    # by value and they need not import this package.
-    def update_order_total(key, batches, state):
-        """Add the batch's amounts to the order's running total in state and
-        emit the total before and after (before is null for a new order)."""
-        import pandas as pd
-        added = sum(int(b["amount_units"].sum()) for b in batches)
-        old = state.get[0] if state.exists else None
-        new = (old or 0) + added
-        state.update((new,))
-        yield pd.DataFrame({"order_id": [key[0]], "old_units": [old], "new_units": [new]})
+                        customers: DataFrame, root: str, checkpoint: str):
+    """Start keeping every order's total current; the KPIs follow from the totals.
 
+    Each order's total lives in Spark's state store.  A batch commits the new
+    totals of the orders that it touched, so it costs in proportion to its own
+    lines, and a late line of an old order moves that order across the
+    high-value threshold either way.
+    """
     store = EpochStore(spark, root)
-    order_side = prepared_orders(orders, customers)
-    amounts = _sold(stream, order_side).select(
-        "order_id", (F.col("sales_amount") * F.lit(_UNITS)).cast("long").alias("amount_units"))
-    totals = amounts.groupBy("order_id").applyInPandasWithState(
-        update_order_total, "order_id long, old_units long, new_units long", "units long",
-        "Update", GroupStateTimeout.NoTimeout)
-    limit = threshold * _UNITS
+    totals = running_order_totals(stream, prepared_orders(orders, customers))
 
     def handle(batch: DataFrame, epoch: int) -> dict[str, DataFrame]:
-        old, new = F.col("old_units"), F.col("new_units")
-        was_high = F.coalesce(old >= limit, F.lit(False))
-        delta = batch.agg(
-            F.coalesce(F.sum(new - F.coalesce(old, F.lit(0))), F.lit(0)).alias("revenue_units"),
-            (F.count_if(new >= limit) - F.count_if(was_high)).alias("high_value_orders"),
-            (F.coalesce(F.sum(F.when(new >= limit, new)), F.lit(0))
-             - F.coalesce(F.sum(F.when(was_high, old)), F.lit(0))).alias("high_value_units"),
-            F.count_if(old.isNull()).alias("total_orders"))
-        return {"kpi_deltas": delta}
+        return {"order_totals": batch.select("order_id", "total")}
 
     return (totals.writeStream.outputMode("update").foreachBatch(exactly_once(store, handle))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_sales_kpis(spark: SparkSession, root: str, tax_rate=dash.TAX_RATE) -> DataFrame:
-    """The KPIs as they stand: the sum of every committed batch's changes."""
-    deltas = EpochStore(spark, root).read("kpi_deltas", _DELTA_SCHEMA)
-    units = deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
-                         ("revenue_units", "high_value_orders", "high_value_units", "total_orders")])
-
-    def money(c: str):
-        return (F.col(c).cast("decimal(38,0)") / F.lit(_UNITS)).cast("decimal(38,4)")
-
-    return units.select(
-        money("revenue_units").alias("total_revenue"),
-        F.col("high_value_orders").cast("long").alias("high_value_orders"),
-        (money("high_value_units") * F.lit(tax_rate)).cast("decimal(38,6)").alias("estimated_tax"),
-        F.col("total_orders").cast("long").alias("total_orders"))
+def read_sales_kpis(spark: SparkSession, root: str, tax_rate=dash.TAX_RATE,
+                    threshold=dash.HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """The KPIs as they stand, from the latest committed total of every order."""
+    points = EpochStore(spark, root).read("order_totals", _TOTALS_SCHEMA)
+    return dash.kpis_of_totals(latest(points, ["order_id"], "total"), threshold, tax_rate)
 
 
 # ----------------------------------------------------------------- trend

@@ -77,3 +77,27 @@ def test_streamed_lines_with_padded_headers_keep_their_values(spark, small, scra
     stream.writeStream.format("parquet").option("checkpointLocation", out + "_checkpoint").trigger(
         availableNow=True).start(out).awaitTermination()
     assert spark.read.parquet(out).where("line_id IS NOT NULL AND order_id IS NOT NULL").count() == 20
+
+
+def test_running_order_totals_call_no_python_for_each_order(spark, small, capsys):
+    e = Exports.from_folder(spark, small)
+    stream = streaming.read_line_stream(spark, os.path.join(small, "order_lines.parque[t]"), e.order_lines.schema)
+    streaming.running_order_totals(stream, star.order_side(e.order_headers, e.customer_accounts)).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_late_line_moves_its_order_over_the_threshold(spark, small, scratch):
+    e = Exports.from_folder(spark, small)
+    order = e.order_headers.select("order_id").first()[0]
+    source = os.path.join(scratch, "lines")
+    # Prices made up for the test: 300 first, then 250 on a late line.
+    for line, price in ((1, "300.00"), (2, "250.00")):
+        spark.createDataFrame([(line, order, "Tea", 1, price)],
+                              "line_id long, order_id long, product string, quantity int, unit_price string").coalesce(
+            1).write.mode("append").parquet(source)
+        lines = spark.read.parquet(source)
+        streaming.stream_order_totals(spark, streaming.read_line_stream(spark, source, lines.schema), e.order_headers,
+                                      e.customer_accounts, scratch + "/kpis", scratch + "/kpis/_checkpoint").awaitTermination()
+        kpis = streaming.read_sales_kpis(spark, scratch + "/kpis").first()
+        assert (kpis.total_revenue, kpis.high_value_orders, kpis.total_orders) == ((300, 0, 1) if line == 1 else (550, 1, 1))
