@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 import edge
-from salesmart.plans import etl, history, orders, refresh, stored
+from salesmart.operators.materialize import materialize
+from salesmart.plans import etl, history, orders, refresh, star, stored
 from salesmart.plans.audit import reconcile_names
 from salesmart.sources.csv import MissingHeader
 from salesmart.sources.exports import Exports
@@ -105,3 +107,12 @@ def test_baskets_delivery_and_names(spark):
     assert rows(reconcile_names(lines, desk.order_headers, desk.customer_accounts, desk.product_catalog, desk.staff)) == sorted([
         ("product", " tEA ", 1, 100, "Tea"), ("product", "Oven", 1, None, None), ("customer", "Ghost", 1, None, None),
         ("employee", "Ann  Lee", 1, 1, "Ann Lee")], key=str)
+
+
+def test_a_load_moves_each_line_and_order_once(spark, small, capsys):
+    e = Exports.from_folder(spark, small)
+    keys = materialize(star.product_keys(e.order_lines, e.product_catalog))
+    star.load_facts(e.order_lines, e.order_headers, e.customer_accounts, keys).explain()
+    moves = re.findall(r"Exchange hashpartitioning\((.*)", capsys.readouterr().out)
+    assert sum(move.startswith("order_id#") for move in moves) == 2
+    assert not any("line_id#" in move for move in moves)
