@@ -32,9 +32,9 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of headed CSV files."""
-    df.write.options(**_COMMON).mode(mode).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """Write ``df`` as a folder of headed CSV files, compressed if asked (``gzip``: read back as they are)."""
+    df.write.options(**_COMMON).mode(mode).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str,

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 import edge
 from salesmart.plans import etl, star
 from salesmart.sources import jdbc
-from salesmart.sources.csv import read_csv, write_csv
+from salesmart.sources.csv import read_csv, read_csv_columns, write_csv
 from salesmart.sources.warehouse import current_load, read_table
 
 
@@ -82,3 +82,12 @@ def test_audited_load_commits_and_failed_check_does_not(spark, scratch):
     with pytest.raises(etl.LoadCheckFailed):
         write_load(spark, scratch, tables, before_commit=refuse)
     assert current_load(spark, scratch) == first
+
+
+def test_compressed_csv_comes_back_unchanged(spark, scratch):
+    rows = [(1, 'a "b", c\nd '), (2, ""), (3, None)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    write_csv(df, scratch + "/packed", compression="gzip")
+    assert all(name.endswith(".gz") for name in os.listdir(scratch + "/packed") if name.startswith("part-"))
+    back = read_csv_columns(spark, scratch + "/packed", {"v": ("v", "string"), "k": ("k", "long")})
+    assert sorted((r.k, r.v) for r in back.collect()) == rows
