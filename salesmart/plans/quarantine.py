@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from salesmart.functions.cleaning import try_clean_currency, unreadable_date
 from salesmart.operators.lookup import lookup
 from salesmart.operators.materialize import materialize
 from salesmart.plans import star
-from salesmart.plans.etl import FACT_PARTITION, star_tables
+from salesmart.plans.etl import FACT_PARTITION
 from salesmart.sources.exports import Exports
 from salesmart.sources.warehouse import read_table, write_load
 
@@ -31,25 +29,29 @@ def usual_prices(priced: DataFrame) -> DataFrame:
         "upto * 2 >= all").groupBy(F.col("product").alias("priced_product")).agg(F.min("price").alias("usual_price"))
 
 
-def judged_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct line with the first ``reason`` to set it aside, or null.
+def judged_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each distinct line with its fact columns and the first ``reason`` to set it aside, or null.
 
     ``no_order``: its order is missing.  ``bad_price``: the price doesn't read.
     ``bad_date``: the order's date doesn't read.  ``odd_price``: the price is more
     than ten times the product's usual one, as when a decimal comma was read as a thousands mark.
     """
-    priced = materialize(lines.select("line_id", "order_id", "product", "quantity", "unit_price").distinct()
-                         .withColumn("price", try_clean_currency("unit_price")))
-    heads = orders.select("order_id", "order_date").distinct().groupBy(F.col("order_id").alias("known_order")).agg(
-        F.max(unreadable_date("order_date")).alias("bad_date"))
-    usual = lookup(priced, usual_prices(priced), "product", "priced_product", null_safe=False, spread_by=["line_id"])
-    reason = (F.when(F.col("known_order").isNull(), "no_order")
+    dated = orders.withColumn("bad_date", F.coalesce(unreadable_date("order_date"), F.lit(False))).withColumn(
+        "order_date", F.when(~F.col("bad_date"), F.col("order_date")))
+    heads = star.fact_orders(dated, customers, keep=("bad_date",)).withColumn(
+        "bad_date", F.max("bad_date").over(Window.partitionBy("order_id")))
+    priced = materialize(star.fact_side(lines, products).withColumn("price", try_clean_currency("unit_price")).join(
+        heads, "order_id", "left"))
+    # Headers with one id are copies, so each line stands here once.
+    counted = priced.select("line_id", F.col("product_key").alias("product"), "price")
+    named = products.where("product_name IS NOT NULL").select(F.col("product_key").alias("priced_product"))
+    usual = usual_prices(counted).join(named, "priced_product", "left_semi")
+    reason = (F.when(F.col("bad_date").isNull(), "no_order")
               .when(F.col("unit_price").isNotNull() & F.col("price").isNull(), "bad_price")
               .when(F.col("bad_date"), "bad_date")
               .when(F.col("price") > F.col("usual_price") * ODD_PRICE_FACTOR, "odd_price"))
-    return usual.join(heads, F.col("order_id") == F.col("known_order"), "left").select(
-        "line_id", "order_id", "product", "quantity", reason.alias("reason"), "unit_price", "usual_price",
-        (F.col("quantity") * F.col("price")).cast("decimal(19,4)").alias("sales_amount"))
+    return lookup(priced, usual, "product_key", "priced_product", null_safe=False, spread_by=["line_id"]).select(
+        "*", reason.alias("reason"), (F.col("quantity") * F.col("price")).cast("decimal(19,4)").alias("sales_amount"))
 
 
 def quarantine_load(spark: SparkSession, exports: Exports, warehouse: str) -> tuple[str, DataFrame]:
@@ -58,14 +60,16 @@ def quarantine_load(spark: SparkSession, exports: Exports, warehouse: str) -> tu
     The dimensions are those of a load of all lines.  The lines set aside are a
     table of the same load, so all four tables are replaced together.
     """
-    judged = materialize(judged_lines(exports.order_lines, exports.order_headers))
     readable = exports.order_lines.withColumn("unit_price", F.when(try_clean_currency("unit_price").isNotNull(), F.col("unit_price")))
-    dated = exports.order_headers.withColumn("order_date", F.when(~unreadable_date("order_date"), F.col("order_date")))
     keys = materialize(star.product_keys(readable, exports.product_catalog))
-    sound = judged.where("reason IS NULL").select("line_id", "order_id", "product", "quantity", "unit_price")
-    tables = star_tables(replace(exports, order_lines=sound, order_headers=dated), keys=keys)
-    tables[QUARANTINE_TABLE] = judged.where("reason IS NOT NULL").select(
-        "line_id", "order_id", "reason", "unit_price", "usual_price", "sales_amount")
+    judged = materialize(judged_lines(exports.order_lines, exports.order_headers, exports.customer_accounts, keys))
+    tables = {
+        "dim_product": keys.select("product_key", "product_name", "category"),
+        "dim_customer": star.dim_customer(exports.customer_accounts),
+        "fact_sales": judged.where("reason IS NULL").select(*star.FACT_COLUMNS, F.year("order_date").alias(FACT_PARTITION)),
+        QUARANTINE_TABLE: judged.where("reason IS NOT NULL").select(
+            "line_id", "order_id", "reason", "unit_price", "usual_price", "sales_amount").distinct(),
+    }
     load_id = write_load(spark, warehouse, tables, partition_by={"fact_sales": [FACT_PARTITION]})
     return load_id, read_table(spark, warehouse, QUARANTINE_TABLE, load_id)
 

@@ -7,7 +7,9 @@ from dataclasses import replace
 
 import edge
 from salesmart import jobs
+from salesmart.operators.lookup import lookup
 from salesmart.plans import outlook, quarantine
+from salesmart.sources.exports import Exports
 from salesmart.sources.warehouse import read_table
 
 
@@ -54,3 +56,16 @@ def test_forecast_of_the_latest_months_ignores_them(spark):
     assert low["Tea", dt.date(2025, 2, 1)] == (0, 12.0) and high["Tea", dt.date(2025, 2, 1)] == (48, 12.0)
     assert low["Tea", dt.date(2025, 4, 1)] == (None, 9.0) and high["Tea", dt.date(2025, 6, 1)] == (None, 21.0)
     assert low["Jam", dt.date(2025, 1, 1)] == (0, 0.0) and len(low) == 12
+
+
+def test_quarantine_looks_products_up_by_their_text_once(spark, small, scratch, monkeypatch):
+    keys = []
+
+    def counted(left, right, left_key, *args, **options):
+        keys.append(left_key)
+        return lookup(left, right, left_key, *args, **options)
+
+    monkeypatch.setattr(quarantine, "lookup", counted)
+    monkeypatch.setattr(quarantine.star, "lookup", counted)
+    quarantine.quarantine_load(spark, Exports.from_folder(spark, small), scratch)
+    assert keys.count("product") == 1
