@@ -5,7 +5,9 @@ copies meet nobody.  In an order of all n-grams with rare ones first, two sets
 that are similar enough share one of their first few n-grams, and classes meet
 on those only.  A meeting is passed over when the sets' sizes, the places of
 the shared n-gram (how much can still follow it) or parity bits of what the
-sets hold (how much must differ) rule a link out.
+sets hold (how much must differ) rule a link out.  A few parity bits are tested
+where classes meet.  A sketch with one for each n-gram then tells apart what is
+left, however long the texts are, so few texts move that aren't linked.
 
 Links are wanted for the groups that they make.  So each class is first
 verified against one smaller class, the one it meets most often.  That joins
@@ -85,6 +87,19 @@ def _commonness(docs: DataFrame, text_col: str, length: int) -> np.ndarray:
     return common
 
 
+def _sketch(grams: np.ndarray, words: int) -> np.ndarray:
+    """``words`` (a power of two) times 64 bits: whether an odd number of the n-grams falls on each."""
+    bits = 64 * words
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2 == 1).view(np.int64)
+
+
+def _differing_bits(one: np.ndarray, other: np.ndarray) -> int:
+    """In how many bits two sketches differ, the longer one folded to the length of the shorter."""
+    words = min(len(one), len(other))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, words), axis=0) for x in (one, other))
+    return int(np.unpackbits((a ^ b).view(np.uint8)).sum())
+
+
 def _least_shared(n: Column, m: Column, percent: int) -> Column:
     """The fewest n-grams that linked sets of sizes ``n`` and ``m`` share."""
     return F.ceil((n + m) * percent / (100 + percent))
@@ -95,21 +110,18 @@ def _verified(pairs: DataFrame, docs: DataFrame, marked: DataFrame, id_col: str,
     """The ``pairs`` (``a``, ``b``) of classes whose whole sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     chosen = materialize(marked.join(needed, "class", "left_semi").groupBy("class").agg(
-        F.min(F.struct("id", "text_hash")).alias("one")).select("class", "one.id", "one.text_hash"))
-
-    def word(of: Column) -> Column:
-        return F.pmod(F.shiftright(of, 6), F.lit(_MEMBERS))
+        F.min(F.struct("id", "text_hash")).alias("one")).select(
+        "class", F.xxhash64("one.id", "one.text_hash").alias("row_hash")))
 
-    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
+    word = F.pmod(F.shiftright("row_hash", 6), F.lit(_MEMBERS))
+    bit = F.expr("shiftleft(1L, int(row_hash & 63))")
     # A table of fixed size keeps most texts that nobody needs from moving.
-    members = chosen.groupBy(word(F.col("text_hash")).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).withColumn(
-        "text_hash", F.xxhash64("text"))
-    moved = texts.join(F.broadcast(members), word(F.col("text_hash")) == F.col("word")).where(
-        F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
-    found = moved.join(chosen, moved["id"].eqNullSafe(chosen["id"]) & (moved["text_hash"] == chosen["text_hash"])) \
-        .groupBy("class").agg(F.first("text").alias("text"))
-    found = materialize(found)
+    members = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    texts = docs.select(whole_text(text_col).alias("text"), F.xxhash64(F.col(id_col), F.xxhash64(
+        whole_text(text_col))).alias("row_hash"))
+    moved = texts.join(F.broadcast(members), word == F.col("word")).where(
+        F.col("bits").bitwiseAND(bit) != 0).groupBy("row_hash").agg(F.first("text").alias("text"))
+    found = materialize(moved.join(chosen, "row_hash").select("class", "text"))
 
     @F.pandas_udf("boolean")
     def similar(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -139,6 +151,24 @@ def _may_link(percent: int) -> Column:
             & (_differing() <= n + m - 2 * _least_shared(n, m, percent)))
 
 
+def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``, more) whose sketches allow a link, with ``likely``: whether they suggest one."""
+    @F.pandas_udf("int")
+    def differ(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([_differing_bits(a, b) for a, b in zip(one, other)], dtype="int32")
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"),
+                                       F.col("sketch").alias(f"sketch_{side}")), side)
+    n, m = F.col("n_a"), F.col("n_b")
+    most = n + m - 2 * _least_shared(n, m, percent)  # n-grams that only one of two linked sets holds
+    bits = 64 * F.least(F.size("sketch_a"), F.size("sketch_b"))
+    # The bits that differ on average when the sets differ as much as linked ones may.
+    usual = (1 - F.exp(-2 * most / bits)) * bits / 2
+    return pairs.withColumn("differ", differ("sketch_a", "sketch_b")).where(F.col("differ") <= most).withColumn(
+        "likely", F.col("differ") <= usual).drop("n_a", "n_b", "sketch_a", "sketch_b", "differ")
+
+
 def _promising(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each class one partner (``a``, ``b``) to verify: likely linked, and sharing much with others too.
 
@@ -153,39 +183,41 @@ def _promising(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     partners = met.withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("class"))).select(
         F.col("class").alias("one"), F.array(F.max(me).over(listed), F.lag(me).over(by_size), F.lead(me).over(by_size)).alias(
             "others")).select("one", F.explode("others").alias("other")).where(F.col("other.class") != F.col("one")).distinct()
-    a, b = sets.alias("a"), sets.alias("b")
-    n, m = F.col("a.n"), F.col("b.n")
-    bits = 64 * _PARITY
-    # The bits that differ on average when the sets differ as much as linked ones may.
-    usual = (1 - F.exp(-2 * (n + m - 2 * _least_shared(n, m, percent)) / bits)) * bits / 2
-    best = F.struct((_differing() <= usual).alias("likely"), "other.shared", "other.class")
-    return partners.join(a, F.col("one") == F.col("a.class")).join(b, F.col("other.class") == F.col("b.class")).where(
-        _may_link(percent)).groupBy("one").agg(F.max(best).alias("best")).select(
-        F.least("one", "best.class").alias("a"), F.greatest("one", "best.class").alias("b")).distinct()
+    few = sets.select("class", "n", "parity")
+    a, b = few.alias("a"), few.alias("b")
+    near = partners.join(a, F.col("one") == F.col("a.class")).join(b, F.col("other.class") == F.col("b.class")).where(
+        _may_link(percent)).select(F.col("one").alias("a"), F.col("other.class").alias("b"), "other.shared")
+    best = F.struct("likely", "shared", "b")
+    return _sketched(near, sets, percent).groupBy("a").agg(F.max(best).alias("best")).select(
+        F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
 
 
 def _links(docs: DataFrame, marked: DataFrame, id_col: str, text_col: str, length: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of the classes that links join, as in :func:`connected_components`."""
     classes = marked.where("class IS NOT NULL").groupBy("class", "n").agg(F.first("prefix").alias("prefix"))
-    # Only n-grams that two classes list can join any.
-    met = materialize(classes.select("class", "n", F.posexplode("prefix").alias("place", "gram")).withColumn(
-        "listed", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("listed > 1").drop("listed"))
+    # An n-gram can join those classes only that another one of similar size lists too: if any does, the next by size.
+    by_size = Window.partitionBy("gram").orderBy("n")
+    met = materialize(classes.select("class", "n", F.posexplode("prefix").alias("place", "gram")).select(
+        "*", F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger")).where(
+        (F.col("smaller") * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.col("larger") * percent)).drop(
+        "smaller", "larger"))
     sets = materialize(marked.join(met.select("class").distinct(), "class", "left_semi").groupBy("class", "n").agg(
-        F.first("parity").alias("parity")))
+        F.first("parity").alias("parity"), F.first("sketch").alias("sketch")))
     tried = materialize(_promising(met, sets, percent))
     roots = connected_components(_verified(tried, docs, marked, id_col, text_col, length, percent))
 
     grouped = met.join(roots, met["class"] == roots["node"], "left").select(
         "gram", "class", "place", F.coalesce("root", "class").alias("root"))
     open_ = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = materialize(grouped.join(open_.select("gram"), "gram", "left_semi").join(sets, "class"))
+    left = materialize(grouped.join(open_.select("gram"), "gram", "left_semi").join(
+        sets.select("class", "n", "parity"), "class"))
     a, b = left.alias("a"), left.alias("b")
     follow = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) + F.least("a.place", "b.place")
     pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root"))
                    & (F.col("a.class") < F.col("b.class")) & _may_link(percent)
                    & (follow >= _least_shared(F.col("a.n"), F.col("b.n"), percent))).select(
         F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-    rest = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
+    rest = materialize(_sketched(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent).select("a", "b"))
     more = _verified(rest, docs, marked, id_col, text_col, length, percent)
     return connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more))
 
@@ -207,21 +239,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     common = _commonness(docs, text_col, length)
 
-    @F.pandas_udf("class long, n int, prefix array<long>, parity array<long>")
+    @F.pandas_udf("class long, n int, prefix array<long>, parity array<long>, sketch array<long>")
     def mark(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             grams = ngram_hashes(text, length)
             n = len(grams)
             if not n:
-                rows.append((None, 0, None, None))
+                rows.append((None, 0, None, None, None))
                 continue
             first = n - -(-percent * n // 100) + 1
             rare = grams[np.lexsort((grams, common[_counter(grams)]))[:first]]
-            parity = np.packbits(np.bincount(grams & np.uint64(64 * _PARITY - 1), minlength=64 * _PARITY) % 2 == 1)
+            words = max(_PARITY, 1 << (-(-n // 64) - 1).bit_length())
             rows.append((np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).view(np.int64), n, rare.view(np.int64),
-                         parity.view(np.int64)))
-        marks = pd.DataFrame(rows, columns=["class", "n", "prefix", "parity"])
+                         _sketch(grams, _PARITY), _sketch(grams, words)))
+        marks = pd.DataFrame(rows, columns=["class", "n", "prefix", "parity", "sketch"])
         return marks.astype({"class": "Int64"})
 
     marked = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_hash"),

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import jaccard
 from salesmart.llm.exact import DigestIndex
 from salesmart.llm.jaccard import similar_documents
 from salesmart.llm.jobs import run_report
@@ -130,6 +131,33 @@ def test_similar_documents_equal_all_pairs(spark, length, percent):
     assert len(set(root)) < len(texts) - 10
 
 
+def test_long_texts_that_differ_too_much_are_not_compared_whole(spark, monkeypatch):
+    words = [f"w{n}" for n in range(1500)]
+    texts = [words, [*words[:-5], *"abcde"]]
+    texts += [[*words[:at], *(f"own{at}_{n}" for n in range(250)), *words[at + 250:]] for at in range(0, 1250, 125)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    compared, verified = [], jaccard._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    got = {r.doc_id: r.component_id for r in similar_documents(docs, length=4, percent=85).collect()}
+    assert got == {i: i if i > 1 else 0 for i in range(len(texts))}
+    assert sum(compared) == 1
+
+
+def test_sketches_differ_in_no_more_bits_than_the_sets_in_members():
+    rng = np.random.default_rng(8)
+    for size, other in ((40, 45), (500, 520), (900, 2000), (3, 5000)):
+        a = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        b = np.concatenate([a[size // 5:], rng.integers(0, 1 << 63, other - size + size // 5).astype(np.uint64)])
+        one, two = (jaccard._sketch(x, 1 << (len(x) // 64).bit_length()) for x in (a, b))
+        assert 0 < jaccard._differing_bits(one, two) <= len(np.setxor1d(a, b))
+        assert jaccard._differing_bits(one, one) == 0
+
+
 def test_similar_documents_with_odd_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, None)],
                                  "doc_id long, text string")
