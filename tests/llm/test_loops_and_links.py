@@ -134,7 +134,7 @@ def test_similar_documents_equal_all_pairs(spark, length, percent):
 def test_long_texts_that_differ_too_much_are_not_compared_whole(spark, monkeypatch):
     words = [f"w{n}" for n in range(1500)]
     texts = [words, [*words[:-5], *"abcde"]]
-    texts += [[*words[:at], *(f"own{at}_{n}" for n in range(250)), *words[at + 250:]] for at in range(0, 1250, 125)]
+    texts += [[*words[:at], *(f"own{at}_{n}" for n in range(190)), *words[at + 190:]] for at in range(0, 1250, 125)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     compared, verified = [], jaccard._verified
 
